@@ -26,7 +26,8 @@ PANDAS_NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>",
                       "null", "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND",
                       "1.#QNAN", "-1.#QNAN")
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space in the Unicode sense (no-break and ideographic spaces included).
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def col(c: str | Column) -> Column:
@@ -99,4 +100,4 @@ def nfc(values: pd.Series) -> pd.Series:
 
 def normalised_name_part(c: str | Column) -> Column:
     """NFC, trimmed, inner white space collapsed to one space, lower-cased."""
-    return F.lower(F.regexp_replace(strip_space(nfc(col(c))), r"\s+", " "))
+    return F.lower(F.regexp_replace(strip_space(nfc(col(c))), r"(?U)\s+", " "))

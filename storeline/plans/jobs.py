@@ -6,8 +6,15 @@ a lazy DataFrame. They are what a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeline.plans import reports
+from storeline.functions.columns import month_text
+from storeline.operators import itemsets, sketches
+from storeline.operators.grouping import sum_or_zero
+from storeline.operators.model import completed_lines
+from storeline.plans import customers, quality, reports, reviews, sales
+from storeline.session import work_dir
+from storeline.sinks.files import write_dataset
 from storeline.sources.tables import read_tables
 
 
@@ -54,3 +61,220 @@ def favorite_department_per_customer(spark: SparkSession, root: str) -> DataFram
 def full_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.full_orders(*_read(spark, root, "retail_orders", "customers", "order_items",
                                       "products", "categories", "departments"))
+
+
+# --- sales ----------------------------------------------------------------
+
+_HIERARCHY = ("retail_orders", "order_items", "products", "categories", "departments")
+
+
+def revenue_by_department_day(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_by_department_day(*_read(spark, root, *_HIERARCHY))
+
+
+def revenue_rollup_department_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_rollup_department_category(*_read(spark, root, *_HIERARCHY))
+
+
+def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.monthly_revenue_by_category(*_read(spark, root, "retail_orders", "order_items",
+                                                    "products", "categories"))
+
+
+def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products_by_revenue(*_read(spark, root, "retail_orders", "order_items",
+                                                "products"))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products_per_category(*_read(spark, root, "retail_orders", "order_items",
+                                                  "products", "categories"))
+
+
+def category_share_of_department(spark: SparkSession, root: str) -> DataFrame:
+    return sales.category_share_of_department(units_by_category(spark, root))
+
+
+def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_by_state(*_read(spark, root, "retail_orders", "order_items", "customers"))
+
+
+def running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.running_revenue(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def revenue_moving_average_7d(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_moving_average_7d(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def weekday_hour_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    return sales.weekday_hour_order_counts(*_read(spark, root, "retail_orders"))
+
+
+def order_status_funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_status_funnel_monthly(*_read(spark, root, "retail_orders"))
+
+
+def pending_order_aging(spark: SparkSession, root: str) -> DataFrame:
+    return sales.pending_order_aging(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def product_daily_units(spark: SparkSession, root: str) -> DataFrame:
+    return sales.product_daily_units(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    return sales.orders_without_lines(*_read(spark, root, "retail_orders", "order_items"))
+
+
+# --- customers ------------------------------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_lifetime_value(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_order_gaps(*_read(spark, root, "retail_orders"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_retention(*_read(spark, root, "retail_orders"))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_customers(*_read(spark, root, "retail_orders"))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_rate(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def favorite_category_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    return customers.favorite_category_per_customer(*_read(spark, root, "retail_orders",
+                                                           "order_items", "products",
+                                                           "categories"))
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_360(*_read(spark, root, "customers", "retail_orders", "order_items",
+                                         "product_reviews"))
+
+
+def namesake_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.namesake_customers(*_read(spark, root, "customers"))
+
+
+# --- reviews --------------------------------------------------------------
+
+def review_stats_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_stats_per_product(*_read(spark, root, "product_reviews"))
+
+
+def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_word_counts(*_read(spark, root, "product_reviews"))
+
+
+# --- approximate aggregates, sampling, baskets ------------------------------
+
+def approx_distinct_customers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    (orders,) = _read(spark, root, "retail_orders")
+    known = orders.where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
+    return (known.groupBy(month_text("order_date").alias("month"))
+            .agg(sketches.approx_distinct("order_customer_id").cast("bigint").alias("est_customers")))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    orders, items = _read(spark, root, "retail_orders", "order_items")
+    lines = completed_lines(orders.select("order_id", "order_status"),
+                            items.select("order_item_order_id", "order_item_subtotal"))
+    values = (lines.groupBy("order_id")
+              .agg(sum_or_zero("order_item_subtotal").cast("double").alias("value")))
+    return sketches.approx_quantiles(values, "value", [0.5, 0.9, 0.99])
+
+
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    (items,) = _read(spark, root, "order_items")
+    heavy = sketches.heavy_hitters(items, "order_item_product_id", 0.01)
+    return heavy.select(F.col("order_item_product_id").alias("product_id"),
+                        F.col("n").alias("est_lines"))
+
+
+def stratified_order_sample(spark: SparkSession, root: str) -> DataFrame:
+    (orders,) = _read(spark, root, "retail_orders")
+    return sketches.stratified_sample(orders, "order_status", ["order_id"], 0.01, seed=42)
+
+
+def _baskets(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.baskets(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.basket_pairs(_baskets(spark, root), min_orders=5)
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.frequent_itemsets(_baskets(spark, root), min_support=0.001)
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return itemsets.association_rules(_baskets(spark, root), min_support=0.001,
+                                      min_confidence=0.1)
+
+
+# --- data quality ---------------------------------------------------------
+
+_SOURCES = ("departments", "categories", "products", "customers", "retail_orders", "order_items",
+            "product_reviews")
+
+
+def validate_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_references(read_tables(spark, root, _SOURCES))
+
+
+def order_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_status_profile(*_read(spark, root, "retail_orders"))
+
+
+def subtotal_mismatch_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.subtotal_mismatch_lines(*_read(spark, root, "order_items"))
+
+
+def catalog_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_price_drift(*_read(spark, root, "order_items", "products"))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(read_tables(spark, root, (*_SOURCES, "order_updates")))
+
+
+def dedupe_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the de-duplicated order lines as a table and return it as stored."""
+    (items,) = _read(spark, root, "order_items")
+    out = out or work_dir(spark, "dedupe_order_items")
+    write_dataset(quality.dedupe_order_items(items), f"{out}/order_items")
+    return spark.read.parquet(f"{out}/order_items")
+
+
+def quarantine_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write clean and quarantined order lines as two tables; return the quarantine."""
+    items, orders, products = _read(spark, root, "order_items", "retail_orders", "products")
+    clean, bad = quality.split_order_items(items, orders, products)
+    out = out or work_dir(spark, "quarantine_order_items")
+    write_dataset(clean, f"{out}/order_items_clean")
+    write_dataset(bad, f"{out}/order_items_quarantine")
+    return spark.read.parquet(f"{out}/order_items_quarantine")
+
+
+def quarantine_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write clean and failing reviews as two tables; return the failing ones."""
+    reviews_df, products, customers_df = _read(spark, root, "product_reviews", "products",
+                                               "customers")
+    clean, bad = quality.split_reviews(reviews_df, products, customers_df)
+    out = out or work_dir(spark, "quarantine_reviews")
+    write_dataset(clean, f"{out}/product_reviews_clean")
+    write_dataset(bad, f"{out}/product_reviews_quarantine")
+    return spark.read.parquet(f"{out}/product_reviews_quarantine")
