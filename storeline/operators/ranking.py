@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeline.session import checkpoint_root
+
 _PID = "_part"
 _POS = "_pos"
 
@@ -36,14 +38,22 @@ def _range_sorted(df: DataFrame, order: Sequence[Column], n: int | None) -> Data
     ``monotonically_increasing_id`` is the partition id in the upper bits and
     the row's position within the partition in the lower 33 bits, which after
     ``sortWithinPartitions`` is the row's local rank.
+
+    The result is checkpointed to the shared checkpoint folder: range bounds
+    come from a sample whose outcome depends on the order in which shuffled
+    rows arrive, so the callers' several reads of the tagged rows must see one
+    materialised copy rather than recompute it.
     """
-    parts = _partitions(df.sparkSession, n)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = _partitions(spark, n)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return (ranged.withColumn("_mid", mid)
-            .withColumn(_PID, F.shiftright(F.col("_mid"), 33))
-            .withColumn(_POS, F.col("_mid") - F.shiftleft(F.col(_PID), 33))
-            .drop("_mid"))
+    tagged = (ranged.withColumn("_mid", mid)
+              .withColumn(_PID, F.shiftright(F.col("_mid"), 33))
+              .withColumn(_POS, F.col("_mid") - F.shiftleft(F.col(_PID), 33))
+              .drop("_mid"))
+    return tagged.checkpoint(eager=True)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",

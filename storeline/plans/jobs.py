@@ -12,7 +12,7 @@ from storeline.functions.columns import month_text
 from storeline.operators import itemsets, sketches
 from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import completed_lines
-from storeline.plans import customers, quality, reports, reviews, sales
+from storeline.plans import changelog, customers, pipelines, quality, reports, reviews, sales
 from storeline.session import work_dir
 from storeline.sinks.files import write_dataset
 from storeline.sources.tables import read_tables
@@ -278,3 +278,48 @@ def quarantine_reviews(spark: SparkSession, root: str, out: str | None = None) -
     write_dataset(clean, f"{out}/product_reviews_clean")
     write_dataset(bad, f"{out}/product_reviews_quarantine")
     return spark.read.parquet(f"{out}/product_reviews_quarantine")
+
+
+# --- change log -----------------------------------------------------------
+
+def apply_order_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert the change log into the current-orders table and return it as stored.
+
+    The table is rewritten whole from the snapshot and the log, so a rerun
+    with the same inputs gives the same table.
+    """
+    orders, updates = _read(spark, root, "retail_orders", "order_updates")
+    out = out or work_dir(spark, "current_orders")
+    write_dataset(changelog.apply_order_updates(orders, updates), f"{out}/retail_orders_current")
+    return spark.read.parquet(f"{out}/retail_orders_current")
+
+
+def order_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the order status history table and return it as stored."""
+    (updates,) = _read(spark, root, "order_updates")
+    out = out or work_dir(spark, "order_status_history")
+    write_dataset(changelog.order_status_history(updates), f"{out}/order_status_history")
+    return spark.read.parquet(f"{out}/order_status_history")
+
+
+# --- landing and exports --------------------------------------------------
+
+def land_customers_table(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Land the customers table as CSV and return it as read back under its schema."""
+    (customers_df,) = _read(spark, root, "customers")
+    landing = landing or work_dir(spark, "landing")
+    return pipelines.land_table(spark, customers_df, landing, "customers")
+
+
+def land_document_collection(spark: SparkSession, root: str,
+                             landing: str | None = None) -> DataFrame:
+    """Land the review collection (nested fields as JSON text) and read it back."""
+    (reviews_df,) = _read(spark, root, "product_reviews")
+    landing = landing or work_dir(spark, "landing")
+    return pipelines.land_table(spark, reviews_df, landing, "product_reviews")
+
+
+def export_full_orders_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    tables = read_tables(spark, root, reports.REPORT_INPUTS["full_orders"])
+    out = out or f"{work_dir(spark, 'export')}/full_orders_by_month"
+    return pipelines.export_full_orders_by_month(spark, tables, out)

@@ -27,7 +27,10 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is null and a quoted one (``""``) an empty string:
+    # the reader maps unquoted empties to ``nullValue``, and a value equal to
+    # ``nullValue`` becomes null, so ``nullValue`` must be a string no field holds.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -108,9 +111,9 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
 def read_text_objects(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """One row per stored text object: ``object_name`` (file name) and ``content``,
     the whole object as one string."""
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(path)
+    df = reader.text(path, wholetext=True)
     return df.select(F.col("_metadata.file_name").alias("object_name"),
                      F.col("value").alias("content"))
