@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import month_text
+from storeline.ml import customers as ml_customers
+from storeline.ml import orders as ml_orders
+from storeline.ml import reviews as ml_reviews
 from storeline.operators import itemsets, sketches
 from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import completed_lines
@@ -323,3 +326,38 @@ def export_full_orders_by_month(spark: SparkSession, root: str, out: str | None
     tables = read_tables(spark, root, reports.REPORT_INPUTS["full_orders"])
     out = out or f"{work_dir(spark, 'export')}/full_orders_by_month"
     return pipelines.export_full_orders_by_month(spark, tables, out)
+
+
+# --- learning tasks -------------------------------------------------------
+
+def review_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train on rated reviews, save the model and its held-out AUC, score every body."""
+    (reviews_df,) = _read(spark, root, "product_reviews")
+    out = out or work_dir(spark, "review_rating_model")
+    result = ml_reviews.train_and_score(reviews_df, model_path=f"{out}/model")
+    spark.createDataFrame([("held_out_auc", float(result.held_out_auc))], "metric string, value double") \
+        .write.mode("overwrite").json(f"{out}/metrics")
+    return result.scores
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return ml_customers.customer_segments(*_read(spark, root, "retail_orders", "order_items"))
+
+
+def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return ml_customers.churn_scores(*_read(spark, root, "retail_orders", "order_items")).scores
+
+
+def fraud_order_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return ml_orders.fraud_scores(*_read(spark, root, "retail_orders", "order_items",
+                                         "customers")).scores
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return ml_orders.product_recommendations(*_read(spark, root, "retail_orders", "order_items",
+                                                    "products"))
+
+
+def demand_forecast_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return ml_orders.demand_forecast(*_read(spark, root, "retail_orders", "order_items", "products",
+                                            "categories"))
