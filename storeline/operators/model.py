@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import status_is
 
+# Largest catalog (products with their category and department) that is
+# broadcast to every task; a bigger one is joined by shuffle.
+BROADCAST_CATALOG_ROWS = 2_000_000
+
 
 def orders_with_status(orders: DataFrame, status: str) -> DataFrame:
     return orders.where(status_is(status))
@@ -30,14 +34,25 @@ def category_departments(categories: DataFrame, departments: DataFrame) -> DataF
     return categories.join(departments, F.col("category_department_id") == F.col("department_id"), "inner")
 
 
+def broadcast_if_small(catalog: DataFrame, bounded_by: DataFrame,
+                       max_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
+    """Mark ``catalog`` for broadcast when ``bounded_by`` (a table with at least as
+    many rows as the catalog) has at most ``max_rows`` rows; otherwise leave the
+    join strategy to the planner. Counting a Parquet table reads only its footers."""
+    return F.broadcast(catalog) if bounded_by.count() <= max_rows else catalog
+
+
 def product_hierarchy(products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each product with its category and department."""
-    return products.join(category_departments(categories, departments),
-                         F.col("product_category_id") == F.col("category_id"), "inner")
+    """Each product with its category and department (at most one row per product,
+    since category and department ids are keys), broadcast when small."""
+    hierarchy = products.join(category_departments(categories, departments),
+                              F.col("product_category_id") == F.col("category_id"), "inner")
+    return broadcast_if_small(hierarchy, products)
 
 
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    return products.join(categories, F.col("product_category_id") == F.col("category_id"), "inner")
+    joined = products.join(categories, F.col("product_category_id") == F.col("category_id"), "inner")
+    return broadcast_if_small(joined, products)
 
 
 def lines_with_products(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -78,8 +78,9 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
                run_id: str | None = None) -> DataFrame:
     """Compute the reports from landing, publish them and write the gold zone.
 
-    Each report is computed once: it is published to the warehouse (staged,
-    then replaced), and the gold dataset is written from the published table.
+    The landed tables are parsed once into typed staging copies. Each report is
+    computed once: it is published to the warehouse (staged, then replaced),
+    and the gold dataset is written from the published table.
     A missing input table fails before anything is written. With ``run_id``,
     a finished report leaves a marker in the gold zone, and a rerun with the
     same id skips reports already marked, so a stopped build resumes where it
@@ -88,7 +89,10 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
     for name in report_names:
         if name not in reports.REPORT_INPUTS:
             raise ValueError(f"unknown report {name!r}")
-    tables = read_zone(spark, landing, GOLD_INPUTS, fmt)
+    landed = read_zone(spark, landing, GOLD_INPUTS, fmt)
+    # Parse each landed table once into typed Parquet; the reports then read
+    # columns from it (pruned, with filters pushed into the scan).
+    tables = {name: warehouse.stage_rows(spark, df, name) for name, df in landed.items()}
     done_root = _markers(gold, run_id) if run_id else None
     for name in report_names:
         if done_root and path_exists(spark, f"{done_root}/{name}"):
