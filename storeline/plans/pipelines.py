@@ -47,9 +47,10 @@ def plan_ingestion(relational, documents) -> dict[str, str]:
 
 def land_table(spark: SparkSession, df: DataFrame, landing: str, name: str,
                fmt: str = "csv") -> DataFrame:
-    """Replace dataset ``name`` in the landing zone and return it as read back."""
+    """Replace dataset ``name`` in the landing zone and return it as read back
+    under the landed table's own schema (nested columns as JSON text)."""
     path = write_zone_table(df, landing, name, fmt)
-    return read_dataset(spark, path, name, fmt)
+    return read_dataset(spark, path, name, fmt, schema=df.schema)
 
 
 def ingest_to_landing(spark: SparkSession, relational, documents, landing: str,
