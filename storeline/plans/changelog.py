@@ -66,6 +66,29 @@ def order_status_history(updates: DataFrame) -> DataFrame:
                     F.col("next_changed_at").isNull().alias("is_current")))
 
 
+FULFILLED = ("COMPLETE", "CLOSED")
+
+
+def fulfilment_time_by_month(updates: DataFrame) -> DataFrame:
+    """Hours from order date to the first COMPLETE or CLOSED change, per order month.
+
+    For every order whose change log reaches a fulfilled status, the first such
+    change (lowest ``seq``) gives the fulfilment time and the order date of its
+    after-image; orders are grouped by that date's month.
+    """
+    done = updates.where(F.col("op").isin("c", "u") & F.col("order_status").isin(*FULFILLED))
+    first = (done.groupBy("order_id")
+             .agg(F.min(F.struct("seq", "changed_at", "order_date")).alias("_f"))
+             .select("order_id", F.col("_f.changed_at").alias("fulfilled_at"),
+                     F.col("_f.order_date").alias("order_date"))
+             .where(F.col("order_date").isNotNull()))
+    hours = (F.unix_micros(F.col("fulfilled_at").cast("timestamp"))
+             - F.unix_micros(F.col("order_date").cast("timestamp"))) / F.lit(3_600_000_000)
+    return (first.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.avg(hours).alias("avg_hours"),
+                 F.max(hours).alias("max_hours")))
+
+
 def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
@@ -144,3 +167,15 @@ h AS (SELECT order_id, seq, op, order_status, changed_at,
 SELECT order_id, seq, order_status, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM h WHERE op IN ('c', 'u')
 """
+
+FULFILMENT_TIME_BY_MONTH_SQL = """
+WITH f AS (
+  SELECT order_id, changed_at AS fulfilled_at, order_date,
+         row_number() OVER (PARTITION BY order_id ORDER BY seq) AS rn
+  FROM order_updates
+  WHERE op IN ('c', 'u') AND order_status IN ('COMPLETE', 'CLOSED'))
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS n_orders,
+       avg((epoch_us(fulfilled_at) - epoch_us(order_date)) / 3600000000.0) AS avg_hours,
+       max((epoch_us(fulfilled_at) - epoch_us(order_date)) / 3600000000.0) AS max_hours
+FROM f WHERE rn = 1 AND order_date IS NOT NULL GROUP BY 1
+"""

@@ -126,6 +126,10 @@ def product_daily_units(spark: SparkSession, root: str) -> DataFrame:
     return sales.product_daily_units(*_read(spark, root, "retail_orders", "order_items"))
 
 
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sales.basket_size_distribution(*_read(spark, root, "retail_orders", "order_items"))
+
+
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     return sales.orders_without_lines(*_read(spark, root, "retail_orders", "order_items"))
 
@@ -297,6 +301,10 @@ def apply_order_updates(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/retail_orders_current")
 
 
+def fulfilment_time_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return changelog.fulfilment_time_by_month(*_read(spark, root, "order_updates"))
+
+
 def order_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the order status history table and return it as stored."""
     (updates,) = _read(spark, root, "order_updates")

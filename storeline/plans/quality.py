@@ -47,22 +47,30 @@ def _check_row(df: DataFrame, table: str, column: str, check: str, n: F.Column)
 def validate_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null and repeated keys, null and dangling references: 28 rows, zeros included.
 
-    Referencing values are counted per distinct value before the anti-join,
-    so a hot value (a product on a tenth of all lines) is one row in the join.
+    Each table is scanned once for all its null counts; repeated keys and
+    dangling references come from values counted per distinct value first, so
+    a hot value (a product on a tenth of all lines) is one row in the join.
     """
+    checked: dict[str, list[str]] = {}
+    for table, key in KEYS:
+        checked.setdefault(table, []).append(key)
+    for table, column, _, _ in REFERENCES:
+        checked.setdefault(table, []).append(column)
     parts: list[DataFrame] = []
+    for table, columns in checked.items():
+        nulls = tables[table].agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns])
+        stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                               F.col(f"`{c}`").alias("n")) for c in columns]))
+        parts.append(nulls.select(stacked.alias("s")).select(
+            F.lit(table).alias("table_name"), "s.column_name", F.lit("null").alias("check"),
+            F.col("s.n").cast("bigint").alias("n_rows")))
     for table, key in KEYS:
-        df = tables[table]
-        parts.append(_check_row(df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("n")),
-                                table, key, "null", F.col("n")))
-        per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+        per_key = (tables[table].where(F.col(key).isNotNull()).groupBy(key)
+                   .agg(F.count(F.lit(1)).alias("c")))
         parts.append(_check_row(per_key.agg(F.sum(F.when(F.col("c") > 1, F.col("c"))).alias("n")),
                                 table, key, "repeated", F.col("n")))
     for table, column, target, target_key in REFERENCES:
-        df = tables[table]
-        parts.append(_check_row(df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("n")),
-                                table, column, "null", F.col("n")))
-        values = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
+        values = (tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
                   .agg(F.count(F.lit(1)).alias("c")))
         keys = tables[target].select(F.col(target_key).alias("_k")).where(F.col("_k").isNotNull())
         dangling = values.join(keys, F.col("_v") == F.col("_k"), "left_anti")

@@ -203,6 +203,20 @@ def orders_without_lines(orders, order_items) -> DataFrame:
     return lonely.groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
+def basket_size_distribution(orders, order_items) -> DataFrame:
+    """Completed orders per basket size (distinct products), with their revenue.
+
+    Every line row counts towards revenue, repeated ones included.
+    """
+    lines = _completed(orders, order_items, [], ["order_item_product_id", "order_item_subtotal"])
+    per_order = (lines.groupBy("order_id")
+                 .agg(F.count_distinct("order_item_product_id").alias("basket_size"),
+                      F.sum("order_item_subtotal").alias("value")))
+    return (per_order.groupBy("basket_size")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 sum_or_zero("value").cast("decimal(28,2)").alias("revenue")))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
@@ -343,3 +357,12 @@ SELECT order_status, count(*) AS n_orders FROM retail_orders
 WHERE NOT EXISTS (SELECT 1 FROM order_items WHERE order_item_order_id = order_id)
 GROUP BY 1
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT basket_size, count(*) AS n_orders, coalesce(sum(value), 0) AS revenue
+FROM (SELECT order_id, count(DISTINCT order_item_product_id) AS basket_size,
+             sum(order_item_subtotal) AS value
+      FROM retail_orders JOIN order_items ON order_id = order_item_order_id
+      WHERE order_status = 'COMPLETE' GROUP BY 1) o
+GROUP BY 1
+"""

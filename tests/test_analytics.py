@@ -7,7 +7,7 @@ import pytest
 from conftest import data_root
 from helpers import assert_same, duck, rows, sql_rows
 from storeline.operators import itemsets
-from storeline.plans import customers, jobs, quality, reviews, sales
+from storeline.plans import changelog, customers, jobs, quality, reviews, sales
 
 CASES = [
     ("revenue_by_department_day", sales.REVENUE_BY_DEPARTMENT_DAY_SQL),
@@ -44,6 +44,8 @@ CASES = [
     ("review_word_counts", reviews.REVIEW_WORD_COUNTS_SQL),
     ("validate_references", quality.VALIDATE_REFERENCES_SQL),
     ("column_profile", quality.COLUMN_PROFILE_SQL),
+    ("basket_size_distribution", sales.BASKET_SIZE_DISTRIBUTION_SQL),
+    ("fulfilment_time_by_month", changelog.FULFILMENT_TIME_BY_MONTH_SQL),
 ]
 
 
