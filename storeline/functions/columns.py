@@ -7,6 +7,7 @@ Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 
 import pandas as pd
@@ -74,16 +75,24 @@ def parsed_rating(c: str | Column = "rating") -> Column:
     return F.when(text.rlike(r"^[1-5](\.0)?$"), F.substring(text, 1, 1).cast("int"))
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (``timestamp_ntz``: no time zone applies)."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
 
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("int")
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock value."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def null_tokens_to_null(c: str | Column, tokens: tuple[str, ...] = PANDAS_NULL_TOKENS) -> Column:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.functions.columns import micros_between, ntz
 from storeline.operators.ranking import with_previous
 
 AFTER_IMAGE = ("order_date", "order_customer_id", "order_status")
@@ -82,8 +83,7 @@ def fulfilment_time_by_month(updates: DataFrame) -> DataFrame:
              .select("order_id", F.col("_f.changed_at").alias("fulfilled_at"),
                      F.col("_f.order_date").alias("order_date"))
              .where(F.col("order_date").isNotNull()))
-    hours = (F.unix_micros(F.col("fulfilled_at").cast("timestamp"))
-             - F.unix_micros(F.col("order_date").cast("timestamp"))) / F.lit(3_600_000_000)
+    hours = micros_between("order_date", "fulfilled_at") / F.lit(3_600_000_000)
     return (first.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), F.avg(hours).alias("avg_hours"),
                  F.max(hours).alias("max_hours")))
@@ -104,7 +104,7 @@ def scd2_merge(dimension: DataFrame, snapshot: DataFrame, key: str, attributes:
     closed; unchanged keys and closed history rows are kept as they are.
     Merging the same snapshot again changes nothing.
     """
-    at = F.lit(snapshot_time).cast("timestamp_ntz")
+    at = ntz(snapshot_time)
     cols = [key, *attributes, "valid_from", "valid_to", "is_current"]
     history = dimension.where(~F.col("is_current")).select(*cols)
     current = dimension.where(F.col("is_current")).select(*cols)

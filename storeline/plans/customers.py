@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.columns import (COMPLETE, full_name, month_text, normalised_name_part,
+from storeline.functions.columns import (COMPLETE, full_name, month_text, normalised_name_part, ntz,
                                          status_is, whole_days_between, whole_seconds_between)
 from storeline.operators.grouping import sum_or_zero, top_per_group
 from storeline.operators.model import order_lines, product_categories, lines_with_products
@@ -58,7 +58,7 @@ def customer_rfm(orders, order_items, as_of: dt.datetime = dt.datetime(2025, 1,
                 F.count(F.lit(1)).alias("frequency"),
                 F.sum("value").cast("decimal(28,2)").alias("monetary"))
            .withColumn("recency_days",
-                       whole_days_between(F.col("_last"), F.lit(as_of).cast("timestamp_ntz")))
+                       whole_days_between(F.col("_last"), ntz(as_of)))
            .drop("_last"))
     orders_for = {
         "r_score": [F.col("recency_days").asc(), F.col("customer_id").asc()],

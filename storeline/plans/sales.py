@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.functions.columns import (COMPLETE, calendar_day, day_of_week, month_text,
+from storeline.functions.columns import (COMPLETE, calendar_day, day_of_week, month_text, ntz,
                                          status_is, whole_days_between)
 from storeline.operators.grouping import sum_or_zero, top_n_per_group
 from storeline.operators.model import (lines_with_products, order_lines, product_categories,
@@ -179,7 +179,7 @@ def pending_order_aging(orders, order_items, as_of: dt.datetime = dt.datetime(20
                                & F.col("order_date").isNotNull())
     per_order = (order_items.groupBy("order_item_order_id")
                  .agg(F.sum("order_item_subtotal").alias("value")))
-    age = whole_days_between(F.col("order_date"), F.lit(as_of).cast("timestamp_ntz"))
+    age = whole_days_between(F.col("order_date"), ntz(as_of))
     bucket = (F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90")
               .otherwise("91+"))
     joined = open_orders.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
