@@ -100,7 +100,7 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
             continue
         df = reports.compute_report(name, tables)
         target = warehouse.replace_table(spark, df, database, name)
-        write_zone_table(spark.table(target), gold, name, fmt)
+        write_zone_table(reports.in_presentation_order(name, spark.table(target)), gold, name, fmt)
         if done_root:
             spark.createDataFrame([(name,)], "report string").write.mode("overwrite") \
                 .json(f"{done_root}/{name}")
@@ -118,7 +118,7 @@ def refresh_report(spark: SparkSession, landing: str, gold: str, name: str,
         raise ValueError(f"unknown report {name!r}; known: {', '.join(reports.REPORT_NAMES)}")
     tables = read_zone(spark, landing, reports.REPORT_INPUTS[name], fmt)
     df = reports.compute_report(name, tables)
-    path = write_zone_table(df, gold, name, fmt)
+    path = write_zone_table(reports.in_presentation_order(name, df), gold, name, fmt)
     return read_dataset(spark, path, name, fmt, schema=df.schema)
 
 

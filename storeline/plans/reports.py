@@ -176,6 +176,22 @@ _REPORT_FUNCTIONS = {
 
 REPORT_NAMES = tuple(REPORT_INPUTS)
 
+# Group key each report is presented in, ascending; the wide table has none.
+PRESENTATION_ORDER: dict[str, tuple[str, ...]] = {
+    "avg_earning_per_weekday": ("day_of_week",),
+    "best_category_per_department": ("department_name",),
+    "pending_ordersxcustomers": ("full_name",),
+    "favorite_department_per_customer": ("full_name",),
+    "full_orders": (),
+}
+
+
+def in_presentation_order(name: str, df: DataFrame) -> DataFrame:
+    """The report sorted once by its group key, for export; a global sort is a
+    range-partitioned shuffle, so it stays parallel."""
+    keys = PRESENTATION_ORDER.get(name, ())
+    return df.orderBy(*keys) if keys else df
+
 
 def compute_report(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Compute report ``name`` from a table set holding at least its inputs."""

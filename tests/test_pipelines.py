@@ -37,6 +37,21 @@ def test_build_gold_through_landing_equals_direct_reports(spark, scratch_dir):
     assert sorted(list_datasets(spark, f"{scratch_dir}/gold")) == sorted(reports.REPORT_NAMES)
 
 
+def test_gold_files_are_in_group_key_order(spark, scratch_dir):
+    import csv
+    import glob
+    root = str(data_root() / "sf0.001")
+    for name in reports.REPORT_INPUTS["pending_ordersxcustomers"]:
+        pipelines.land_table(spark, read_table(spark, root, name), f"{scratch_dir}/landing", name)
+    pipelines.refresh_report(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gold",
+                             "pending_ordersxcustomers")
+    names = []
+    for part in sorted(glob.glob(f"{scratch_dir}/gold/pending_ordersxcustomers/part-*")):
+        with open(part, encoding="utf-8", newline="") as f:
+            names += [row["full_name"] for row in csv.DictReader(f)]
+    assert names == sorted(names, key=lambda n: n.encode("utf-8")) and len(names) > 10
+
+
 def test_missing_input_fails_before_writing(spark, scratch_dir):
     root = str(data_root() / "sf0.001")
     pipelines.land_table(spark, read_table(spark, root, "retail_orders"), f"{scratch_dir}/landing",
