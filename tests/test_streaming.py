@@ -48,7 +48,7 @@ def test_current_state_ignores_late_lower_seq_and_deletes(spark, scratch_dir):
     current = {r.order_id: (r.seq, r.order_status)
                for r in stream.read_current_orders(spark, f"{scratch_dir}/current").collect()}
     assert current == {1: (3, "COMPLETE"), 3: (5, "CLOSED"), 4: (7, "PENDING"), 5: (9, "ON_HOLD")}
-    counts = dict(map(tuple, spark.read.parquet(f"{scratch_dir}/counts").collect()))
+    counts = dict(map(tuple, stream.read_status_counts(spark, f"{scratch_dir}/counts").collect()))
     assert counts == {"COMPLETE": 1, "CLOSED": 1, "PENDING": 1, "ON_HOLD": 1}
 
 
@@ -77,12 +77,12 @@ def test_dedupe_then_hourly_and_late_counts(spark, scratch_dir):
     seqs = sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/unique").collect())
     assert seqs == [1, 2, 3, 4, 5, 6, 7, 8, 9]
     hourly = {(r.window_start.hour, r.order_status): r.n_changes
-              for r in spark.read.parquet(f"{scratch_dir}/hourly").collect()}
+              for r in stream.read_upserted(spark, f"{scratch_dir}/hourly").collect()}
     assert hourly == {(10, "PENDING"): 1, (11, "PENDING"): 1, (11, "PROCESSING"): 1,
                       (12, "COMPLETE"): 1, (13, "CLOSED"): 1, (16, None): 1,
                       (16, "ON_HOLD"): 1}
     late = {r.ingest_day: (r.n_changes, r.n_late, r.max_delay_seconds)
-            for r in spark.read.parquet(f"{scratch_dir}/late").collect()}
+            for r in stream.read_upserted(spark, f"{scratch_dir}/late").collect()}
     assert late == {dt.date(2024, 1, 1): (3, 0, 360),
                     dt.date(2024, 1, 2): (4, 4, 29 * 3600),
                     dt.date(2024, 1, 3): (2, 2, 35 * 3600)}
