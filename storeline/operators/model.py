@@ -4,9 +4,10 @@
 
 All joins are inner, single-key equi-joins: unmatched rows and null keys drop
 out, duplicate keys multiply. The catalog tables (departments, categories,
-products) are fixed in size, so Spark's size-based planner broadcasts the
-product hierarchy; the order, line and customer tables grow with the data and
-are joined by shuffle, with adaptive execution splitting skewed keys.
+products) are fixed in size, so the product hierarchy is broadcast once a
+row count shows it is small (``broadcast_if_small``); the order, line and
+customer tables grow with the data and are joined by shuffle, with adaptive
+execution splitting skewed keys.
 """
 
 from __future__ import annotations

@@ -33,7 +33,6 @@ from storeline.sinks.files import write_dataset, write_zone_table
 from storeline.sources.zones import path_exists, read_dataset, read_zone
 
 SUMMARY_SCHEMA = "table_name string, origin string, n_rows bigint, n_columns int"
-GOLD_SCHEMA = "table_name string, n_rows bigint, n_columns int"
 GOLD_INPUTS = ("retail_orders", "order_items", "customers", "products", "categories",
                "departments")
 
@@ -176,9 +175,6 @@ def export_full_orders_by_month(spark: SparkSession, tables, out: str) -> DataFr
     return back.select(*dated.columns)
 
 
-DAILY_REVENUE_SCHEMA = "order_day date, revenue decimal(28,2), n_orders bigint"
-
-
 def daily_completed_revenue(orders: DataFrame, order_items: DataFrame,
                             first_day: dt.date | None = None,
                             last_day: dt.date | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ source tables; the tests compare the two.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,9 +152,7 @@ def full_orders(orders: DataFrame, customers: DataFrame, order_items: DataFrame,
     return lines_with_products(lines, hierarchy).select(*FULL_ORDERS_COLUMNS)
 
 
-# Report name -> (the tables it reads, how it is computed from them).
-Report = Callable[[Mapping[str, DataFrame]], DataFrame]
-
+# Report name -> the tables it reads, in the order its function takes them.
 REPORT_INPUTS: dict[str, tuple[str, ...]] = {
     "avg_earning_per_weekday": ("retail_orders", "order_items"),
     "best_category_per_department": ("retail_orders", "order_items", "products", "categories",
