@@ -64,6 +64,37 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers, F.col("order_customer_id") == F.col("customer_id"), "inner")
 
 
+# A join key on more than this share of the big side's rows is treated as hot.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Values of ``key`` on more than ``share`` of the rows: at most ``1 / share``
+    values, found with one partially aggregated count."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") > F.lit(share) * total).select(key).collect()]
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                            share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Inner join where the big side's hot keys bypass the shuffle.
+
+    Rows whose key is hot join a broadcast of the small side's rows for those
+    keys (a handful of rows), the others join by the planner's usual strategy,
+    so no shuffle partition receives a hot key's rows.
+    """
+    hot = hot_keys(big, big_key, share)
+    cond = F.col(big_key) == F.col(small_key)
+    if not hot:
+        return big.join(small, cond, "inner")
+    hot_rows = big.where(F.col(big_key).isin(hot)).join(
+        F.broadcast(small.where(F.col(small_key).isin(hot))), cond, "inner")
+    cold_rows = big.where(~F.col(big_key).isin(hot)).join(
+        small.where(~F.col(small_key).isin(hot)), cond, "inner")
+    return cold_rows.unionByName(hot_rows)
+
+
 def completed_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines of orders whose status is exactly ``COMPLETE``."""
     return order_lines(orders_with_status(orders, "COMPLETE"), items)

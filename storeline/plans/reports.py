@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, PENDING, day_of_week, full_name, status_is
 from storeline.operators.grouping import grouped_sum, sum_or_zero, top_per_group
-from storeline.operators.model import (completed_lines, lines_with_products, order_lines,
-                                       orders_with_customers, product_hierarchy)
+from storeline.operators.model import (completed_lines, join_splitting_hot_keys,
+                                       lines_with_products, order_lines, product_hierarchy)
 
 
 def revenue_by_order_date(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -135,16 +135,17 @@ def full_orders(orders: DataFrame, customers: DataFrame, order_items: DataFrame,
 
     Orders meet customers before lines: the order table is smaller than the
     line table, so the join whose key can be hot (a shared customer) moves
-    fewer rows.
+    fewer rows, and hot customers are joined through a broadcast of their
+    rows rather than a shuffle partition of their own.
     """
     hierarchy = product_hierarchy(
         products.select("product_id", "product_category_id", "product_name"),
         categories.select("category_id", "category_department_id", "category_name"),
         departments.select("department_id", "department_name"))
-    with_customer = orders_with_customers(
+    with_customer = join_splitting_hot_keys(
         orders, customers.select("customer_id", "customer_fname", "customer_lname",
                                  "customer_street", "customer_city", "customer_state",
-                                 "customer_zipcode"))
+                                 "customer_zipcode"), "order_customer_id", "customer_id")
     lines = order_lines(with_customer,
                         order_items.select("order_item_order_id", "order_item_product_id",
                                            "order_item_quantity", "order_item_product_price",

@@ -86,3 +86,14 @@ def test_scd2_merge_and_rerun(spark):
     again = changelog.scd2_merge(spark.createDataFrame(got, merged.schema), snapshot,
                                  "customer_id", ["city", "street"], snap_at)
     assert rows(again) == got
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from storeline.operators.model import hot_keys, join_splitting_hot_keys
+    big = spark.createDataFrame(_hot_rows(2000), "k bigint, pos bigint, v bigint")
+    small = spark.createDataFrame([(k, f"name {k}") for k in range(1, 50)] + [(None, "none")],
+                                  "id bigint, name string")
+    assert hot_keys(big, "k", 0.2) == [1]
+    got = rows(join_splitting_hot_keys(big, small, "k", "id", share=0.2))
+    want = rows(big.join(small, big.k == small.id, "inner"))
+    assert got == want
