@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, canonical_status, day_of_week, status_is
-from storeline.operators.model import order_lines, product_categories, lines_with_products
+from storeline.operators.model import (join_splitting_hot_keys, lines_with_products, order_lines,
+                                       product_categories)
 
 FRAUD_FEATURES = ("n_lines", "units", "value", "max_price", "hour", "weekday", "known_customer",
                   "customer_orders", "customer_has_name", "price_gap")
@@ -30,7 +31,8 @@ class FraudScores:
 def order_features(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order: basket size and value, time of day, and customer history.
 
-    Every aggregate is per order or per customer id, then joined by key.
+    Every aggregate is per order or per customer id, then joined by key; a
+    hot customer (a shared guest account) joins through a broadcast.
     """
     per_order = (order_items.groupBy("order_item_order_id")
                  .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -47,9 +49,11 @@ def order_features(orders: DataFrame, order_items: DataFrame, customers: DataFra
                              (F.col("customer_fname").isNotNull()
                               & F.col("customer_lname").isNotNull()).cast("double")
                              .alias("customer_has_name"))
-    base = (orders.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
-            .join(per_customer, "order_customer_id", "left")
-            .join(known, F.col("order_customer_id") == F.col("_cid"), "left"))
+    per_customer = per_customer.withColumnRenamed("order_customer_id", "_pcid")
+    with_lines = orders.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
+    base = join_splitting_hot_keys(
+        join_splitting_hot_keys(with_lines, per_customer, "order_customer_id", "_pcid", "left"),
+        known, "order_customer_id", "_cid", "left")
     return base.select(
         "order_id", "order_status",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)

@@ -77,21 +77,23 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                            share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Inner join where the big side's hot keys bypass the shuffle.
+                            how: str = "inner", share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Inner or left join where the big side's hot keys bypass the shuffle.
 
     Rows whose key is hot join a broadcast of the small side's rows for those
-    keys (a handful of rows), the others join by the planner's usual strategy,
-    so no shuffle partition receives a hot key's rows.
+    keys (a handful of rows), the others (null keys included) join by the
+    planner's usual strategy, so no shuffle partition receives a hot key's rows.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     hot = hot_keys(big, big_key, share)
     cond = F.col(big_key) == F.col(small_key)
     if not hot:
-        return big.join(small, cond, "inner")
-    hot_rows = big.where(F.col(big_key).isin(hot)).join(
-        F.broadcast(small.where(F.col(small_key).isin(hot))), cond, "inner")
-    cold_rows = big.where(~F.col(big_key).isin(hot)).join(
-        small.where(~F.col(small_key).isin(hot)), cond, "inner")
+        return big.join(small, cond, how)
+    is_hot = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
+    small_hot = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
+    hot_rows = big.where(is_hot).join(F.broadcast(small.where(small_hot)), cond, how)
+    cold_rows = big.where(~is_hot).join(small.where(~small_hot), cond, how)
     return cold_rows.unionByName(hot_rows)
 
 

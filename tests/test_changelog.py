@@ -97,3 +97,13 @@ def test_hot_key_join_equals_plain_join(spark):
     got = rows(join_splitting_hot_keys(big, small, "k", "id", share=0.2))
     want = rows(big.join(small, big.k == small.id, "inner"))
     assert got == want
+
+
+def test_hot_key_left_join_keeps_null_and_unmatched_keys(spark):
+    from storeline.operators.model import join_splitting_hot_keys
+    big = spark.createDataFrame(_hot_rows(2000) + [(None, 9999, 1), (777, 10000, 2)],
+                                "k bigint, pos bigint, v bigint")
+    small = spark.createDataFrame([(k, f"name {k}") for k in range(1, 50)], "id bigint, name string")
+    got = rows(join_splitting_hot_keys(big, small, "k", "id", how="left", share=0.2))
+    want = rows(big.join(small, big.k == small.id, "left"))
+    assert got == want
