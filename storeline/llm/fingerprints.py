@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SUBSETS = 32
-_SLOT_BITS = 18
+SUBSETS = 16
+_SLOT_BITS = 15
 _HEX = 4  # hex digits kept of a subset's hash
-_EMPTY = "." * _HEX
 
 
 def _terms(text: Column) -> Column:
@@ -29,11 +28,15 @@ def _slot(term: Column) -> Column:
     return term.bitwiseAND(F.lit((1 << _SLOT_BITS) - 1))
 
 
-def build_lexicon(documents: DataFrame, *, min_share: float = 0.0005, max_share: float = 0.15) -> bytes:
+def _upper_half(term: Column) -> Column:
+    return F.left(F.lpad(F.hex(term), 16, "0"), F.lit(8))
+
+
+def build_lexicon(documents: DataFrame, *, min_share: float = 0.001, max_share: float = 0.15) -> bytes:
     """Terms found in between ``min_share`` and ``max_share`` of all texts, as a lookup table.
 
-    The table has 2^18 slots of 8 bytes. A slot holds the hash of its term, the
-    larger one if two terms meet there, so membership is one look-up and the
+    The table has 2^15 slots of 4 bytes. A slot holds the upper half of its
+    term's hash, the larger one if two terms meet there, so membership is one look-up and the
     size is fixed however large the corpus grows.
     """
     spark = documents.sparkSession
@@ -44,62 +47,47 @@ def build_lexicon(documents: DataFrame, *, min_share: float = 0.0005, max_share:
     used = counts.groupBy(_slot(F.col("term")).alias("id")).agg(F.max("term").alias("term"))
     table = (spark.range(1 << _SLOT_BITS).join(used, "id", "left")
              .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("term", F.lit(0)).alias("term")))).alias("t"))
-             .select(F.array_join(F.transform("t.term", lambda t: F.lpad(F.hex(t), 16, "0")), "")))
+             .select(F.array_join(F.transform("t.term", _upper_half), "")))
     return bytes.fromhex(table.first()[0])
 
 
-def fingerprint(text: Column, lexicon: bytes) -> Column:
-    """Fingerprint of a text as a string: ``level:hashes:hashes``.
+def with_fingerprint(rows: DataFrame, text: str, name: str, lexicon: bytes) -> DataFrame:
+    """Add the fingerprint of a text column: comma-separated hashes, one for each filled subset of the lexicon.
 
-    A text with m lexicon terms has level ceil(log2(m)), at least 5. At level g
+    A text with m lexicon terms has level ceil(log2(m)), at least 4. At level g
     a subset takes one in 2^g terms, so about one of the text's terms falls into
-    each. The hashes are given for levels g and g + 1, which lets texts of
-    neighbouring levels be compared. A text without any lexicon term is
-    represented by the digest of all its terms.
+    each of the 16 subsets. Three levels are hashed, g to g + 2, which lets texts
+    of different length be compared; a hash begins with its level and subset. A
+    text without any lexicon term is represented by the digest of all its terms.
     """
     table = F.lit(lexicon)
-    every = _terms(text)
-    known = F.array_sort(F.array_distinct(F.filter(
-        every, lambda t: F.hex(F.substring(table, (_slot(t) * 8 + 1).cast("int"), F.lit(8))) == F.lpad(F.hex(t), 16, "0"))))
-
-    def at_level(terms, level):
-        # bits above the slot bits deal the terms into subsets
-        def subset(t):
-            return F.shiftrightunsigned(t, _SLOT_BITS + 4).bitwiseAND(F.expr("0L") + F.pow(F.lit(2.0), level).cast("bigint") - 1)
-
-        near = F.filter(terms, lambda t: subset(t) < SUBSETS)
-        dealt = F.transform(near, lambda t: F.struct(subset(t).alias("s"), t.alias("t")))
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.coalesce(
-            F.nullif(F.right(F.hex(F.aggregate(
-                F.filter(dealt, lambda d: d["s"] == k), F.lit(0).cast("bigint"), lambda h, d: F.xxhash64(h, d["t"]))),
-                F.lit(_HEX)), F.lit("0")), F.lit(_EMPTY))), "")
-
-    def whole(terms):
-        level = F.greatest(F.lit(5.0), F.ceil(F.log2(F.size(terms).cast("double"))))
-        return F.concat_ws(":", level.cast("int"), at_level(terms, level), at_level(terms, level + 1))
-
-    # bind the term list once: an expression used twice would be evaluated twice
-    bound = F.transform(F.array(F.struct(known.alias("known"), every.alias("every"))), lambda x: F.when(
-        F.size(x["known"]) > 0, whole(x["known"])).otherwise(
-        F.concat(F.lit("0:"), F.md5(F.array_join(x["every"].cast("array<string>"), " ")))))
-    return bound[0]
+    known = F.array_distinct(F.filter(_terms(F.col(text)), lambda t: F.hex(
+        F.substring(table, (_slot(t) * 4 + 1).cast("int"), F.lit(4))) == _upper_half(t)))
+    rows = rows.withColumn("_known", known)
+    rows = rows.withColumn("_level", F.greatest(F.lit(4), F.ceil(F.log2(F.size("_known").cast("double"))).cast("int")))
+    hashes = []
+    for step in range(3):
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_level") + step) - 1
+
+        def subset(t, mask=mask):  # bits above the slot bits deal the terms into subsets
+            return F.shiftright(t, _SLOT_BITS).bitwiseAND(mask)
+
+        near = F.filter("_known", lambda t: subset(t) < SUBSETS)
+        rows = rows.withColumn(f"_terms{step}", F.concat(F.lit(","), F.array_join(F.array_sort(F.transform(
+            near, lambda t: F.concat(F.hex(subset(t)), _upper_half(t)))), ",")))
+        for k in range(SUBSETS):
+            own = F.regexp_replace(F.col(f"_terms{step}"), f",[^{k:X}][0-9A-F]*", "")  # the sorted terms of subset k
+            hashes.append(F.when(F.col(f"_terms{step}").contains(f",{k:X}"), F.concat(
+                F.char(F.col("_level") + 65 + step), F.lit(f"{k:X}"), F.right(F.hex(F.xxhash64(own)), F.lit(_HEX)))))
+    whole = F.md5(F.array_join(_terms(F.col(text)).cast("array<string>"), " "))
+    return (rows.withColumn(name, F.when(F.size("_known") > 0, F.concat_ws(",", *hashes)).otherwise(whole))
+            .drop("_known", "_level", "_terms0", "_terms1", "_terms2"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of subsets with equal hashes among those that either fingerprint fills (0 to 1)."""
-    def hashes(part):
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.substring(part, k * _HEX + 1, F.lit(_HEX)))
-
-    def share(x, y):
-        both = F.filter(F.arrays_zip(hashes(x).alias("x"), hashes(y).alias("y")),
-                        lambda p: (p["x"] != _EMPTY) | (p["y"] != _EMPTY))
-        return F.coalesce(F.size(F.filter(both, lambda p: p["x"] == p["y"])) / F.nullif(F.size(both), F.lit(0)), F.lit(0.0))
-
-    pa, pb = F.split(a, ":"), F.split(b, ":")
-    la, lb = pa[0].cast("int"), pb[0].cast("int")
-    return (F.when(a == b, 1.0).when((la == 0) | (lb == 0), 0.0)
-            .when(la == lb, (share(pa[1], pb[1]) + share(pa[2], pb[2])) / 2)
-            .when(la + 1 == lb, share(pa[2], pb[1])).when(la == lb + 1, share(pa[1], pb[2])).otherwise(0.0))
+    """Share of equal hashes in two fingerprints (0 to 1)."""
+    x, y = F.split(a, ","), F.split(b, ",")
+    return F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y))
 
 
 def with_next(documents: DataFrame, columns: list[str], *, rows_per_range: int = 1000, max_ranges: int = 10_000) -> DataFrame:
@@ -144,12 +132,11 @@ def compare_with_edits(documents: DataFrame, **band: float) -> DataFrame:
     """
     lexicon = build_lexicon(documents, **band)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("fingerprint", fingerprint(F.col("text"), lexicon)), ["text", "fingerprint"])
+    rows = with_next(with_fingerprint(texts, "text", "fingerprint", lexicon), ["text", "fingerprint"])
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     rows = rows.select("doc_id", n.cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint", F.concat(
         F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                       fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint"), "next_fingerprint")
-    return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    rows = with_fingerprint(rows, "edited", "edited_fingerprint", lexicon)
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
