@@ -85,10 +85,11 @@ def _pass_plan(slim: DataFrame, weights: DataFrame) -> DataFrame:
     ends; only that block's documents are then put in order.
     """
     blocks = slim.groupBy("source", _block(F.col("doc_id")).alias("block")).agg(F.sum("tokens").alias("in_block"))
-    plan = weights.select(F.col("source").alias("name"), "tokens", "weight", "repeats",
-                          F.floor(F.col("repeats") + 1e-9).cast("int").alias("passes"))
-    rest = F.greatest(F.lit(0), F.round((F.col("repeats") - F.col("passes")) * F.col("tokens")).cast("bigint"))
-    ordered = (blocks.join(plan.withColumn("rest", rest), F.col("source").eqNullSafe(F.col("name")))
+    quota = F.round(F.col("repeats") * F.col("tokens")).cast("bigint")
+    plan = weights.withColumn("quota", quota).select(
+        F.col("source").alias("name"), "weight", F.expr("int(quota div tokens)").alias("passes"),
+        (F.col("quota") % F.col("tokens")).alias("rest"))
+    ordered = (blocks.join(plan, F.col("source").eqNullSafe(F.col("name")))
                .withColumn("turn", F.xxhash64("block", "passes")))
     until = Window.partitionBy("name").orderBy("turn", "block")
     ends = (ordered.withColumn("upto", F.sum("in_block").over(until))
