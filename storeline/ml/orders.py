@@ -103,7 +103,15 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, products:
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="strength", implicitPrefs=True,
               rank=16, maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed)
     model = als.fit(bought)
-    recs = model.recommendForAllUsers(n + 20)
+    # A customer's list must hold n products besides all those already bought. The
+    # few customers with very many purchases get long lists, the others short ones.
+    owned = bought.groupBy("customer_id").count().cache()
+    usual = 50
+    most = owned.agg(F.max("count")).first()[0] or 0
+    recs = model.recommendForUserSubset(owned.where(F.col("count") <= usual), n + usual)
+    if most > usual:
+        recs = recs.unionByName(model.recommendForUserSubset(owned.where(F.col("count") > usual), n + most))
+    owned.unpersist()
     flat = recs.select("customer_id", F.posexplode("recommendations").alias("_pos", "_rec")) \
         .select("customer_id", F.col("_rec.product_id").alias("product_id"),
                 F.col("_rec.rating").cast("double").alias("score"))

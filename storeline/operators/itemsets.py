@@ -3,7 +3,7 @@
 A transaction is a completed order as the set of its distinct products. The
 set is built from distinct (order, product) pairs, so it is bounded by the
 product catalog however many lines an order has. FP-Growth mines frequent
-sets without listing every pair of every basket, and derives rules from them.
+sets of any length and derives rules from them; pairs are counted directly.
 """
 
 from __future__ import annotations
@@ -46,15 +46,21 @@ def association_rules(transactions: DataFrame, min_support: float,
 
 
 def basket_pairs(transactions: DataFrame, min_orders: int) -> DataFrame:
-    """Unordered product pairs found together in at least ``min_orders`` transactions."""
-    n = transactions.count()
-    if n == 0:
-        return transactions.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, n_orders bigint")
-    sets = frequent_itemsets(transactions, min_orders / n)
-    pairs = sets.where((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    return pairs.select(F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-                        F.col("freq").alias("n_orders"))
+    """Unordered product pairs found together in at least ``min_orders`` transactions.
+
+    Products in fewer transactions than that cannot be in such a pair and go
+    first. Pairs are then listed within each basket, whose size the product
+    catalog bounds, and counted with partial sums.
+    """
+    sold = transactions.select("order_id", F.explode("items").alias("item"))
+    often = sold.groupBy("item").count().where(F.col("count") >= min_orders).select("item")
+    items = (sold.join(often, "item", "left_semi").groupBy("order_id")
+             .agg(F.array_sort(F.collect_set("item")).alias("items")))
+    later = F.transform("items", lambda x, i: F.transform(
+        F.slice("items", i + 2, F.size("items") - i - 1), lambda y: F.struct(x.alias("product_a"), y.alias("product_b"))))
+    pairs = items.where(F.size("items") > 1).select(F.explode(F.flatten(later)).alias("pair")).select("pair.*")
+    return (pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+            .where(F.col("n_orders") >= min_orders))
 
 
 # ---------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeline import schemas
 from storeline.functions.columns import COMPLETE, calendar_day, month_text, status_is
@@ -136,9 +137,10 @@ def ingest_orders_increment(spark: SparkSession, batch: DataFrame, landing: str,
     """Append the rows of ``batch`` whose ``key`` is above the stored high-water mark.
 
     The rows go to a partition named after the mark they were loaded above,
-    written in overwrite mode, so redoing a run that stopped before its mark
-    was stored replaces that partition instead of duplicating it. The new mark
-    is appended to the state log only after the rows are written. Returns the
+    written in overwrite mode. Rows that a run left there before it stopped
+    without storing its mark are kept, unless the batch brings them again, so
+    neither redoing that run nor going on with another batch loses or doubles
+    any. The new mark is appended to the state log only after the rows are written. Returns the
     stored mark.
     """
     mark = high_water_mark(spark, state)
@@ -147,6 +149,11 @@ def ingest_orders_increment(spark: SparkSession, batch: DataFrame, landing: str,
     if top is None:
         return mark
     start = -1 if mark is None else mark
+    if path_exists(spark, landing):
+        left = spark.read.schema(T.StructType([*fresh.schema.fields, T.StructField("loaded_above", T.LongType())])).parquet(landing).where(
+            F.col("loaded_above") == start).drop("loaded_above")
+        fresh = warehouse.stage_rows(spark, fresh.unionByName(left.join(fresh.select(key), key, "left_anti")), "increment")
+        top = fresh.agg(F.max(key)).first()[0]
     (fresh.withColumn("loaded_above", F.lit(start).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("loaded_above").parquet(landing))
@@ -167,10 +174,11 @@ def read_landed_orders(spark: SparkSession, landing: str) -> DataFrame:
 
 def export_full_orders_by_month(spark: SparkSession, tables, out: str) -> DataFrame:
     """Write ``full_orders`` partitioned by order month (``YYYY-MM``), replacing the
-    previous export whole, and return the export as read back."""
+    previous export whole, and return the export as read back. Large months are
+    split over several tasks and files."""
     wide = reports.compute_report("full_orders", tables)
     dated = wide.select(month_text("order_date").alias("order_month"), *wide.columns)
-    write_dataset(dated.repartition("order_month"), out, partition_by=["order_month"])
+    write_dataset(dated.hint("rebalance", "order_month"), out, partition_by=["order_month"])
     back = spark.read.schema(dated.schema).parquet(out)
     return back.select(*dated.columns)
 

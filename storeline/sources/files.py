@@ -40,6 +40,11 @@ CSV_READ_OPTIONS = {
 EXACT = ()
 
 
+def _finer_than(text: Column, scale: int) -> Column:
+    """Whether a number has a non-zero digit beyond ``scale`` decimal places, which a cast would round away."""
+    return text.rlike(rf"^\s*[+-]?\d*\.\d{{{scale}}}\d*[1-9]\d*\s*$")
+
+
 def _checked_cast(text: Column, name: str, dtype: T.DataType) -> Column:
     """Cast text to ``dtype``; raise on a non-null value that does not convert."""
     fail = F.raise_error(F.concat(F.lit(f"bad value for {name} ({dtype.simpleString()}): "), text))
@@ -47,10 +52,12 @@ def _checked_cast(text: Column, name: str, dtype: T.DataType) -> Column:
         return text
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         as_dec = text.try_cast(T.DecimalType(38, 10))
-        whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
+        whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec)) & ~_finer_than(text, 0)
         value = F.when(whole, as_dec.try_cast(dtype))
     elif isinstance(dtype, T.BooleanType):
         value = F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
+    elif isinstance(dtype, T.DecimalType):
+        value = F.when(~_finer_than(text, dtype.scale), text.try_cast(dtype))
     else:
         value = text.try_cast(dtype)
     return F.when(text.isNull(), F.lit(None).cast(dtype)) \

@@ -126,3 +126,12 @@ def test_basket_pairs_from_made_up_orders(spark):
     transactions = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("items"))
     got = sorted(map(tuple, itemsets.basket_pairs(transactions, 2).collect()))
     assert got == [(1, 2, 4), (1, 3, 2), (2, 3, 2)]
+
+
+def test_basket_pairs_keep_the_exact_limit_and_large_baskets(spark):
+    # made-up orders: one pair in exactly 5 of 1,050; then five equal baskets of 40 products
+    few = spark.range(1050).select(F.col("id").alias("order_id"), F.when(F.col("id") < 5, F.array(F.lit(1), F.lit(2)))
+                                   .otherwise(F.array(F.col("id") + 10)).cast("array<bigint>").alias("items"))
+    assert [tuple(r) for r in itemsets.basket_pairs(few, 5).collect()] == [(1, 2, 5)]
+    bulk = spark.range(5).select(F.col("id").alias("order_id"), F.sequence(F.lit(1), F.lit(40)).alias("items"))
+    assert itemsets.basket_pairs(bulk, 5).count() == 780

@@ -9,6 +9,8 @@ import json
 import os
 import uuid
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import types as T
 
@@ -174,3 +176,16 @@ def test_declared_schemas_cover_source_tables(spark):
     root = str(data_root() / "sf0.001")
     for name, schema in schemas.TABLES.items():
         assert read_table(spark, root, name).schema == schema
+
+
+def test_csv_numbers_finer_than_their_type_fail(spark, scratch_dir):
+    # made-up prices and counts
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("price", T.DecimalType(18, 2))])
+    for i, (n, price, good) in enumerate([("3.0", "1.230", True), ("3.00000000001", "1.23", False), ("3", "1.239", False)]):
+        path = f"{scratch_dir}/{i}.csv"
+        Path(path).write_text(f"n,price\n{n},{price}\n")
+        if good:
+            assert [(r.n, str(r.price)) for r in read_csv_table(spark, path, schema).collect()] == [(3, "1.23")]
+        else:
+            with pytest.raises(Exception, match="bad value"):
+                read_csv_table(spark, path, schema).collect()

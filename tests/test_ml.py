@@ -32,7 +32,8 @@ def test_models_produce_one_row_per_subject(spark):
     segments = jobs.customer_segments_kmeans(spark, root)
     assert segments.select("customer_id").distinct().count() == segments.count()
     recs = jobs.product_recommendations(spark, root)
-    assert recs.groupBy("customer_id").count().where("count > 10").count() == 0
+    assert recs.groupBy("customer_id").count().where("count <> 10").count() == 0
+    assert recs.where("customer_id = 1").count() == 10  # the guest account, which has bought most of the catalog
     forecast = jobs.demand_forecast_per_category(spark, root)
     assert forecast.where(F.col("forecast_units") < 0).count() == 0
     fraud = jobs.fraud_order_classifier(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pytest
@@ -114,6 +115,18 @@ def test_increments_land_each_order_once(spark, scratch_dir):
     assert rows(pipelines.read_landed_orders(spark, landing)) == rows(orders)
 
 
+def test_increments_survive_a_stop_before_the_mark(spark, scratch_dir):
+    # made-up orders in three batches; the second run stops after writing, before its mark is stored
+    orders = [spark.range(a, a + 10).select(F.col("id").alias("order_id"), F.lit("x").alias("note")) for a in (0, 10, 20)]
+    landing, state = f"{scratch_dir}/orders", f"{scratch_dir}/_state"
+    pipelines.ingest_orders_increment(spark, orders[0], landing, state)
+    shutil.copytree(state, f"{scratch_dir}/_kept")
+    pipelines.ingest_orders_increment(spark, orders[1], landing, state)
+    for batch in (orders[2], orders[1]):
+        pipelines.ingest_orders_increment(spark, batch, landing, f"{scratch_dir}/_kept")
+    assert sorted(r.order_id for r in spark.read.parquet(landing).collect()) == list(range(30))
+
+
 def test_export_replaces_previous_export(spark, scratch_dir):
     root = str(data_root() / "sf0.001")
     tables = read_tables(spark, root, reports.REPORT_INPUTS["full_orders"])

@@ -102,3 +102,20 @@ def test_demand_forecast_matches_least_squares(spark):
     for cat, ys in series.items():
         slope, intercept = np.polyfit(np.arange(len(ys)), ys, 1)
         assert abs(got[cat] - max(0.0, intercept + slope * len(ys))) < 1e-6
+
+
+def test_changes_far_behind_the_newest_are_kept_once(spark, scratch_dir):
+    # made-up changes: seq 2 arrives 19 days behind the newest, then once more
+    for batch in ([_change(1, 1, "c", "PENDING", 0, 24 * 20)], [_change(2, 2, "c", "PENDING", 0, 24)],
+                  [_change(2, 2, "c", "PENDING", 0, 30), _change(3, 3, "c", "PENDING", 0, 24 * 20)]):
+        spark.createDataFrame(batch, schemas.ORDER_UPDATES).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        stream.dedupe_changes(stream.read_changes(spark, f"{scratch_dir}/in", max_files_per_trigger=1),
+                              f"{scratch_dir}/unique", f"{scratch_dir}/ckpt")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/unique").collect()) == [1, 2, 3]
+
+
+def test_a_null_key_is_updated_in_place(spark, scratch_dir):
+    for n in (1, 2):
+        stream.upsert(spark, spark.createDataFrame([(None, 5, n)], "status string, hour int, n int"),
+                      f"{scratch_dir}/t", ["status", "hour"])
+    assert [tuple(r) for r in stream.read_upserted(spark, f"{scratch_dir}/t").collect()] == [(None, 5, 2)]
