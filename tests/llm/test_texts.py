@@ -31,7 +31,7 @@ def corpus(spark, n: int = 400):
             text = f"you idiot {text} such a moron"
         rows.append((i, text.upper().replace(" ", "!! ") if bad else text, lang, "s", ""))
         labels.append((i, 1 - bad, toxic))
-    return (spark.createDataFrame(rows + ODD[:0], EMPTY),
+    return (spark.createDataFrame(rows, EMPTY),
             spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"))
 
 
