@@ -10,6 +10,7 @@ the partition count, not by the data.
 
 * ``global_row_number``: 1-based position of every row under a total order.
 * ``with_previous``: each row joined with the row just before it in its group.
+* ``with_latest``: each row joined with its group's latest known value so far.
 * ``ntile_from_rank``: the ``ntile(k)`` bucket of a 1-based rank out of ``n``.
 """
 
@@ -111,3 +112,27 @@ def with_previous(df: DataFrame, group: str, order: Sequence[str], carry: Sequen
     cols = [F.when(fix, F.col(f"_before.v_{c}")).otherwise(F.col(prefix + c)).alias(prefix + c)
             for c in carry]
     return joined.select(*[F.col(c) for c in df.columns], *cols)
+
+
+def with_latest(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
+                n_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the same group up to and including each row.
+
+    With events and questions in one table this is an as-of join: neither a
+    group with many events nor one with many questions lands in one task, and
+    no pair of them is ever emitted.
+    """
+    keys = [*group, *order]
+    tagged = _range_sorted(df, [F.col(k) for k in keys], n_partitions)
+    so_far = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+    # The last known value of each partition, carried on to the partitions after it.
+    known = tagged.groupBy(_PID).agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct(*keys, F.col(value).alias("_value")))).alias("_last"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    before = known.select(_PID, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    same = F.lit(True)
+    for g in group:
+        same = same & (F.col(f"_before.{g}") == F.col(g))
+    return local.join(F.broadcast(before), _PID, "left").select(
+        *df.columns, F.coalesce(name, F.when(same, F.col("_before._value"))).alias(name))

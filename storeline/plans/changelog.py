@@ -70,6 +70,14 @@ def order_status_history(updates: DataFrame) -> DataFrame:
 FULFILLED = ("COMPLETE", "CLOSED")
 
 
+def _fulfilments(updates: DataFrame) -> DataFrame:
+    """order_date and hours until the first COMPLETE or CLOSED change of every dated order."""
+    done = updates.where(F.col("op").isin("c", "u") & F.col("order_status").isin(*FULFILLED))
+    first = (done.groupBy("order_id").agg(F.min(F.struct("seq", "changed_at", "order_date")).alias("_f"))
+             .select("_f.changed_at", "_f.order_date").where(F.col("order_date").isNotNull()))
+    return first.select("order_date", (micros_between("order_date", "changed_at") / F.lit(3_600_000_000)).alias("hours"))
+
+
 def fulfilment_time_by_month(updates: DataFrame) -> DataFrame:
     """Hours from order date to the first COMPLETE or CLOSED change, per order month.
 
@@ -77,16 +85,23 @@ def fulfilment_time_by_month(updates: DataFrame) -> DataFrame:
     change (lowest ``seq``) gives the fulfilment time and the order date of its
     after-image; orders are grouped by that date's month.
     """
-    done = updates.where(F.col("op").isin("c", "u") & F.col("order_status").isin(*FULFILLED))
-    first = (done.groupBy("order_id")
-             .agg(F.min(F.struct("seq", "changed_at", "order_date")).alias("_f"))
-             .select("order_id", F.col("_f.changed_at").alias("fulfilled_at"),
-                     F.col("_f.order_date").alias("order_date"))
-             .where(F.col("order_date").isNotNull()))
-    hours = micros_between("order_date", "fulfilled_at") / F.lit(3_600_000_000)
+    first = _fulfilments(updates)
     return (first.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_orders"), F.avg(hours).alias("avg_hours"),
-                 F.max(hours).alias("max_hours")))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.avg("hours").alias("avg_hours"),
+                 F.max("hours").alias("max_hours")))
+
+
+def fulfilment_time_percentiles(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile of the hours from order to fulfilment, per order month.
+
+    Percentiles are hours of real orders, at most ``1 / accuracy`` off in rank.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("order_month")
+    return (_fulfilments(updates).groupBy(month)
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("_hours"))
+            .select("order_month", "n_orders", F.col("_hours")[0].alias("median_hours"),
+                    F.col("_hours")[1].alias("p90_hours")))
 
 
 def _differs(a: Column, b: Column) -> Column:

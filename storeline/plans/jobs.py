@@ -15,7 +15,7 @@ from storeline.ml import reviews as ml_reviews
 from storeline.operators import itemsets, sketches
 from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import completed_lines
-from storeline.plans import changelog, customers, pipelines, quality, reports, reviews, sales
+from storeline.plans import changelog, customers, exports, pipelines, quality, reports, reviews, sales
 from storeline.session import work_dir
 from storeline.sinks.files import write_dataset
 from storeline.sources.tables import read_tables
@@ -305,6 +305,22 @@ def fulfilment_time_by_month(spark: SparkSession, root: str) -> DataFrame:
     return changelog.fulfilment_time_by_month(*_read(spark, root, "order_updates"))
 
 
+def fulfilment_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return changelog.fulfilment_time_percentiles(*_read(spark, root, "order_updates"))
+
+
+def restate_daily_revenue(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """Apply the change log to the orders behind the published daily revenue and return the days that moved.
+
+    Revenue is published from the order snapshot first where no ``published`` dataset is given.
+    """
+    orders, items, updates = _read(spark, root, "retail_orders", "order_items", "order_updates")
+    if published is None:
+        published = f"{work_dir(spark, 'daily_revenue')}/published"
+        pipelines.publish_daily_revenue(orders, items, published)
+    return pipelines.restate_daily_revenue(spark, published, changelog.apply_order_updates(orders, updates), items)
+
+
 def order_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the order status history table and return it as stored."""
     (updates,) = _read(spark, root, "order_updates")
@@ -336,6 +352,22 @@ def export_full_orders_by_month(spark: SparkSession, root: str, out: str | None
     return pipelines.export_full_orders_by_month(spark, tables, out)
 
 
+def order_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one nested JSON document per order and return them as read back."""
+    documents = exports.order_documents(*_read(spark, root, "retail_orders", "order_items", "customers", "products"))
+    return exports.write_documents(spark, documents, out or f"{work_dir(spark, 'export')}/order_documents")
+
+
+def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the order lines' star schema and return its fact table as stored."""
+    tables = read_tables(spark, root, pipelines.GOLD_INPUTS)
+    return exports.build_star_schema(spark, tables, out or f"{work_dir(spark, 'export')}/star_schema")
+
+
+def verify_review_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.verify_purchases(*_read(spark, root, "product_reviews", "retail_orders", "order_items"))
+
+
 # --- learning tasks -------------------------------------------------------
 
 def review_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from storeline.functions.columns import COMPLETE, calendar_day, month_text, stat
 from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import order_lines
 from storeline.plans import reports
+from storeline.plans.changelog import APPLY_ORDER_UPDATES_SQL
 from storeline.sinks import warehouse
 from storeline.sinks.files import write_dataset, write_zone_table
 from storeline.sources.zones import path_exists, read_dataset, read_zone
@@ -224,3 +225,53 @@ def backfill_daily_revenue(spark: SparkSession, orders: DataFrame, order_items:
     stored = spark.table(table)
     return stored.where(F.col("order_day").between(first_day, last_day)) \
         .select("order_day", "revenue", "n_orders")
+
+
+def restate_daily_revenue(spark: SparkSession, published: str, orders: DataFrame,
+                          order_items: DataFrame) -> DataFrame:
+    """Correct the published daily revenue to that of ``orders``; report every day that moved.
+
+    ``published`` is a Parquet dataset partitioned by ``order_day`` as written by
+    ``publish_daily_revenue``. Only the days that differ are replaced; a day
+    without revenue left is kept as 0.00, so a rerun finds nothing to change.
+    Returns order_day, revenue_before, revenue_after, difference.
+    """
+    after = daily_completed_revenue(orders, order_items).select("order_day", F.col("revenue").alias("_after"))
+    before = _published_revenue(spark, published).withColumnRenamed("revenue", "_before")
+    zero = F.lit(0).cast("decimal(28,2)")
+    both = before.join(after, "order_day", "full_outer").select(
+        "order_day", F.coalesce("_before", zero).cast("decimal(28,2)").alias("revenue_before"),
+        F.coalesce("_after", zero).cast("decimal(28,2)").alias("revenue_after"))
+    moved = warehouse.stage_rows(spark, both.where("revenue_before <> revenue_after").withColumn(
+        "difference", (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(28,2)")), "moved_days")
+    _write_days(moved.select("order_day", F.col("revenue_after").alias("revenue")), published)
+    return moved
+
+
+def publish_daily_revenue(orders: DataFrame, order_items: DataFrame, published: str) -> None:
+    """Write completed revenue per day to the Parquet dataset ``published``, a partition for each day."""
+    _write_days(daily_completed_revenue(orders, order_items).select(
+        "order_day", F.col("revenue").cast("decimal(28,2)").alias("revenue")), published)
+
+
+def _write_days(days: DataFrame, published: str) -> None:
+    (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_day").parquet(published))
+
+
+def _published_revenue(spark: SparkSession, published: str) -> DataFrame:
+    return spark.read.schema("revenue decimal(28,2), order_day date").parquet(published)
+
+
+RESTATED_REVENUE_SQL = f"""
+WITH now AS ({APPLY_ORDER_UPDATES_SQL}),
+b AS (SELECT CAST(order_date AS DATE) AS d, coalesce(sum(order_item_subtotal), 0) AS r
+      FROM retail_orders JOIN order_items ON order_id = order_item_order_id
+      WHERE order_status = 'COMPLETE' AND order_date IS NOT NULL GROUP BY 1),
+a AS (SELECT CAST(order_date AS DATE) AS d, coalesce(sum(order_item_subtotal), 0) AS r
+      FROM now JOIN order_items ON order_id = order_item_order_id
+      WHERE order_status = 'COMPLETE' AND order_date IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.d, b.d) AS order_day, coalesce(b.r, 0) AS revenue_before, coalesce(a.r, 0) AS revenue_after,
+       coalesce(a.r, 0) - coalesce(b.r, 0) AS difference
+FROM a FULL OUTER JOIN b ON a.d = b.d WHERE coalesce(a.r, 0) <> coalesce(b.r, 0)
+"""

@@ -53,6 +53,26 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], database: str)
     return [replace_table(spark, df, database, name) for name, df in tables.items()]
 
 
+def publish_with_connector(spark: SparkSession, tables: Mapping[str, DataFrame], dataset: str, fmt: str,
+                           options: Mapping[str, str] | None = None, *, name_option: str = "path",
+                           prefix: str = "") -> DataFrame:
+    """Replace ``<dataset>.<name>`` at an outside destination for each table.
+
+    ``fmt`` and ``options`` go to Spark's writer as they are. ``name_option`` is
+    the option in which the connector expects the table's name (``table`` for
+    BigQuery, ``dbtable`` for JDBC); for file formats ``prefix`` is the folder.
+    Each write has ended, or raised its error, before the next begins. Returns
+    (table_name, n_rows, n_columns) as read back from the destination.
+    """
+    rows = []
+    for name, df in tables.items():
+        target = {**(options or {}), name_option: f"{prefix}{dataset}.{name}"}
+        conform_for_warehouse(df).write.format(fmt).mode("overwrite").options(**target).save()
+        stored = spark.read.format(fmt).options(**target).load()
+        rows.append((f"{dataset}.{name}", stored.count(), len(stored.columns)))
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int")
+
+
 def load_report(spark: SparkSession, database: str, names) -> DataFrame:
     """(table_name, n_rows, n_columns) for each named table, read from the warehouse."""
     rows = []

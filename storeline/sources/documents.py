@@ -14,6 +14,7 @@ every document.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,19 +65,52 @@ class JsonCollections:
         return unwrap_object_ids(reader.json(f"{self.root}/{name}"))
 
 
+    def field_counts(self, name: str) -> DataFrame:
+        """field_name, n_documents, n_present for every top-level field, however rare.
+
+        Fields are taken from each document's own text, so no schema is needed.
+        """
+        documents = self.spark.read.text(f"{self.root}/{name}").where(F.trim("value") != "")
+        total = documents.select(F.count(F.lit(1))).scalar()
+        fields = documents.select(F.explode(F.array_distinct(F.json_object_keys("value"))).alias("field_name"))
+        return fields.groupBy("field_name").agg(F.count(F.lit(1)).alias("n_present")).select(
+            "field_name", total.alias("n_documents"), "n_present")
+
+
+def scan_document_database(database: JsonCollections) -> DataFrame:
+    """collection_name, field_name, n_documents, n_present over all collections found in the database."""
+    found = [database.field_counts(name).select(F.lit(name).alias("collection_name"), "*")
+             for name in database.list_collections()]
+    if not found:
+        return database.spark.createDataFrame(
+            [], "collection_name string, field_name string, n_documents bigint, n_present bigint")
+    return reduce(DataFrame.unionByName, found)
+
+
 class MongoCollections:
-    """Collections of a MongoDB database through the MongoDB Spark connector."""
+    """Collections of a MongoDB database through the MongoDB Spark connector.
+
+    Without ``collections`` they are listed through the connector's catalog.
+    """
+
+    CATALOG = "storeline_documents"
 
     def __init__(self, spark: SparkSession, uri: str, database: str,
-                 collections: Sequence[str], schemas: Mapping[str, T.StructType] | None = None):
+                 collections: Sequence[str] | None = None, schemas: Mapping[str, T.StructType] | None = None):
         self.spark = spark
         self.uri = uri
         self.database = database
-        self.collections = list(collections)
+        self.collections = None if collections is None else list(collections)
         self.schemas = dict(schemas or {})
 
     def list_collections(self) -> list[str]:
-        return sorted(self.collections)
+        if self.collections is not None:
+            return sorted(self.collections)
+        catalog = f"spark.sql.catalog.{self.CATALOG}"
+        self.spark.conf.set(catalog, "com.mongodb.spark.sql.connector.MongoCatalog")
+        self.spark.conf.set(f"{catalog}.connection.uri", self.uri)
+        tables = self.spark.sql(f"SHOW TABLES IN `{self.CATALOG}`.`{self.database}`")
+        return sorted(r["tableName"] for r in tables.collect())
 
     def read(self, name: str) -> DataFrame:
         reader = (self.spark.read.format("mongodb").option("connection.uri", self.uri)
