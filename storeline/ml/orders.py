@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, canonical_status, day_of_week, status_is
-from storeline.operators.model import (join_splitting_hot_keys, lines_with_products, order_lines,
-                                       product_categories)
+from storeline.operators.model import lines_with_products, order_lines
 
 FRAUD_FEATURES = ("n_lines", "units", "value", "max_price", "hour", "weekday", "known_customer",
                   "customer_orders", "customer_has_name", "price_gap")
@@ -51,9 +50,8 @@ def order_features(orders: DataFrame, order_items: DataFrame, customers: DataFra
                              .alias("customer_has_name"))
     per_customer = per_customer.withColumnRenamed("order_customer_id", "_pcid")
     with_lines = orders.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
-    base = join_splitting_hot_keys(
-        join_splitting_hot_keys(with_lines, per_customer, "order_customer_id", "_pcid", "left"),
-        known, "order_customer_id", "_cid", "left")
+    base = (with_lines.join(per_customer, F.col("order_customer_id") == F.col("_pcid"), "left")
+            .join(known, F.col("order_customer_id") == F.col("_cid"), "left"))
     return base.select(
         "order_id", "order_status",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
@@ -129,9 +127,9 @@ def monthly_category_units(orders: DataFrame, order_items: DataFrame, products:
                         .select("order_id", "order_date"),
                         order_items.select("order_item_order_id", "order_item_product_id",
                                            "order_item_quantity"))
-    hierarchy = product_categories(products.select("product_id", "product_category_id"),
-                                   categories.select("category_id"))
-    return (lines_with_products(lines, hierarchy)
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id"))
+    return (lines_with_products(lines, *hierarchy)
             .groupBy("category_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
             .agg(F.coalesce(F.sum("order_item_quantity"), F.lit(0)).alias("units")))
 

@@ -3,11 +3,9 @@
     customers <- retail_orders <- order_items -> products -> categories -> departments
 
 All joins are inner, single-key equi-joins: unmatched rows and null keys drop
-out, duplicate keys multiply. The catalog tables (departments, categories,
-products) are fixed in size, so the product hierarchy is broadcast once a
-row count shows it is small (``broadcast_if_small``); the order, line and
-customer tables grow with the data and are joined by shuffle, with adaptive
-execution splitting skewed keys.
+out, duplicate keys multiply. No join strategy is fixed here: the planner
+broadcasts a table whose size in bytes allows it, and adaptive execution splits
+the partitions of hot keys (a shared guest account) in the shuffled joins.
 """
 
 from __future__ import annotations
@@ -17,11 +15,6 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import status_is
 
-# Largest catalog (products with their category and department) that is
-# broadcast to every task; a bigger one is joined by shuffle.
-BROADCAST_CATALOG_ROWS = 2_000_000
-
-
 def orders_with_status(orders: DataFrame, status: str) -> DataFrame:
     return orders.where(status_is(status))
 
@@ -31,70 +24,18 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.join(items, F.col("order_id") == F.col("order_item_order_id"), "inner")
 
 
-def category_departments(categories: DataFrame, departments: DataFrame) -> DataFrame:
-    return categories.join(departments, F.col("category_department_id") == F.col("department_id"), "inner")
-
-
-def broadcast_if_small(catalog: DataFrame, bounded_by: DataFrame,
-                       max_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
-    """Mark ``catalog`` for broadcast when ``bounded_by`` (a table with at least as
-    many rows as the catalog) has at most ``max_rows`` rows; otherwise leave the
-    join strategy to the planner. Counting a Parquet table reads only its footers."""
-    return F.broadcast(catalog) if bounded_by.count() <= max_rows else catalog
-
-
-def product_hierarchy(products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each product with its category and department (at most one row per product,
-    since category and department ids are keys), broadcast when small."""
-    hierarchy = products.join(category_departments(categories, departments),
-                              F.col("product_category_id") == F.col("category_id"), "inner")
-    return broadcast_if_small(hierarchy, products)
-
-
-def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    joined = products.join(categories, F.col("product_category_id") == F.col("category_id"), "inner")
-    return broadcast_if_small(joined, products)
-
-
-def lines_with_products(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    return lines.join(hierarchy, F.col("order_item_product_id") == F.col("product_id"), "inner")
-
-
-def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return orders.join(customers, F.col("order_customer_id") == F.col("customer_id"), "inner")
-
-
-# A join key on more than this share of the big side's rows is treated as hot.
-HOT_KEY_SHARE = 0.01
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Values of ``key`` on more than ``share`` of the rows: at most ``1 / share``
-    values, found with one partially aggregated count."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > F.lit(share) * total).select(key).collect()]
-
-
-def join_splitting_hot_keys(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                            how: str = "inner", share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Inner or left join where the big side's hot keys bypass the shuffle.
+def lines_with_products(lines: DataFrame, products: DataFrame, categories: DataFrame,
+                        departments: DataFrame | None = None) -> DataFrame:
+    """Each order line with its product, category and (if given) department.
 
-    Rows whose key is hot join a broadcast of the small side's rows for those
-    keys (a handful of rows), the others (null keys included) join by the
-    planner's usual strategy, so no shuffle partition receives a hot key's rows.
+    The catalog tables are joined one by one, so the planner sees the size in
+    bytes of each and broadcasts it while it is small.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, big_key, share)
-    cond = F.col(big_key) == F.col(small_key)
-    if not hot:
-        return big.join(small, cond, how)
-    is_hot = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
-    small_hot = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(small_hot)), cond, how)
-    cold_rows = big.where(~is_hot).join(small.where(~small_hot), cond, how)
-    return cold_rows.unionByName(hot_rows)
+    joined = (lines.join(products, F.col("order_item_product_id") == F.col("product_id"), "inner")
+              .join(categories, F.col("product_category_id") == F.col("category_id"), "inner"))
+    if departments is None:
+        return joined
+    return joined.join(departments, F.col("category_department_id") == F.col("department_id"), "inner")
 
 
 def completed_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storeline.functions.columns import (COMPLETE, full_name, month_text, normalised_name_part, ntz,
                                          status_is, whole_days_between, whole_seconds_between)
 from storeline.operators.grouping import sum_or_zero, top_per_group
-from storeline.operators.model import order_lines, product_categories, lines_with_products
+from storeline.operators.model import lines_with_products, order_lines
 from storeline.operators.ranking import global_row_number, ntile_from_rank, with_previous
 
 
@@ -127,9 +127,9 @@ def favorite_category_per_customer(orders, order_items, products, categories) ->
     lines = order_lines(_completed_orders(orders).select("order_id", "order_customer_id"),
                         order_items.select("order_item_order_id", "order_item_product_id",
                                            "order_item_quantity"))
-    hierarchy = product_categories(products.select("product_id", "product_category_id"),
-                                   categories.select("category_id"))
-    units = (lines_with_products(lines, hierarchy)
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id"))
+    units = (lines_with_products(lines, *hierarchy)
              .groupBy(F.col("order_customer_id").alias("customer_id"), "category_id")
              .agg(sum_or_zero("order_item_quantity").alias("units")))
     return top_per_group(units, "customer_id", "units", "category_id") \

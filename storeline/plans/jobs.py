@@ -19,6 +19,8 @@ from storeline.plans import changelog, customers, exports, pipelines, quality, r
 from storeline.session import work_dir
 from storeline.sinks.files import write_dataset
 from storeline.sources.tables import read_tables
+from storeline.sources.zones import path_exists
+from storeline.streaming import order_updates
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -292,13 +294,17 @@ def quarantine_reviews(spark: SparkSession, root: str, out: str | None = None) -
 def apply_order_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the change log into the current-orders table and return it as stored.
 
-    The table is rewritten whole from the snapshot and the log, so a rerun
-    with the same inputs gives the same table.
+    The table starts as a copy of the order snapshot. Later runs merge only the
+    log's orders into it, and a change already applied alters nothing.
     """
     orders, updates = _read(spark, root, "retail_orders", "order_updates")
-    out = out or work_dir(spark, "current_orders")
-    write_dataset(changelog.apply_order_updates(orders, updates), f"{out}/retail_orders_current")
-    return spark.read.parquet(f"{out}/retail_orders_current")
+    table = f"{out or work_dir(spark, 'current_orders')}/retail_orders_current"
+    if not path_exists(spark, table):
+        snapshot = orders.select("order_id", *changelog.AFTER_IMAGE, F.lit(None).cast("bigint").alias("last_seq"))
+        order_updates.upsert(spark, snapshot, table, ["order_id"])
+    last = changelog.latest_changes(updates, values=("op", *changelog.AFTER_IMAGE)).withColumnRenamed("seq", "last_seq")
+    order_updates.upsert(spark, last, table, ["order_id"], delete=F.col("op") == "d", version="last_seq")
+    return order_updates.read_upserted(spark, table).select("order_id", *changelog.AFTER_IMAGE, "last_seq")
 
 
 def fulfilment_time_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +391,7 @@ def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return ml_customers.churn_scores(*_read(spark, root, "retail_orders", "order_items")).scores
+    return ml_customers.churn_scores(*_read(spark, root, "retail_orders", "order_items", "customers")).scores
 
 
 def fraud_order_classifier(spark: SparkSession, root: str) -> DataFrame:

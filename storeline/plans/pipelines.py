@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import order_lines
 from storeline.plans import reports
 from storeline.plans.changelog import APPLY_ORDER_UPDATES_SQL
+from storeline.session import work_dir
 from storeline.sinks import warehouse
 from storeline.sinks.files import write_dataset, write_zone_table
 from storeline.sources.zones import path_exists, read_dataset, read_zone
@@ -63,12 +65,12 @@ def ingest_to_landing(spark: SparkSession, relational, documents, landing: str,
     """
     plan = plan_ingestion(relational, documents)
     sources = {"relational": relational, "documents": documents}
-    summary = []
-    for name, origin in plan.items():
-        read = sources[origin].read
-        landed = land_table(spark, read(name), landing, name, fmt)
-        summary.append((name, origin, landed.count(), len(landed.columns)))
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+    def land(name: str) -> tuple[str, str, int, int]:
+        landed = land_table(spark, sources[plan[name]].read(name), landing, name, fmt)
+        return name, plan[name], landed.count(), len(landed.columns)
+
+    return spark.createDataFrame(_side_by_side(land, plan), SUMMARY_SCHEMA)
 
 
 def _markers(gold: str, run_id: str) -> str:
@@ -82,32 +84,64 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
 
     The landed tables are parsed once into typed staging copies. Each report is
     computed once: it is published to the warehouse (staged, then replaced),
-    and the gold dataset is written from the published table.
-    A missing input table fails before anything is written. With ``run_id``,
-    a finished report leaves a marker in the gold zone, and a rerun with the
-    same id skips reports already marked, so a stopped build resumes where it
-    stopped; every step replaces whole tables, so redoing one is harmless.
+    and the gold dataset is written from the published table. Reports do not
+    depend on each other and are built side by side. A missing input table
+    fails before anything is written.
+
+    With ``run_id``, a stopped build can be resumed under the same id. All its
+    reports come from the inputs that the first attempt staged, whatever has
+    landed since, and a finished report is skipped only while its warehouse
+    table still holds the same rows.
     """
     for name in report_names:
         if name not in reports.REPORT_INPUTS:
             raise ValueError(f"unknown report {name!r}")
-    landed = read_zone(spark, landing, GOLD_INPUTS, fmt)
-    # Parse each landed table once into typed Parquet; the reports then read
-    # columns from it (pruned, with filters pushed into the scan).
-    tables = {name: warehouse.stage_rows(spark, df, name) for name, df in landed.items()}
-    done_root = _markers(gold, run_id) if run_id else None
-    for name in report_names:
-        if done_root and path_exists(spark, f"{done_root}/{name}"):
-            continue
-        df = reports.compute_report(name, tables)
-        target = warehouse.replace_table(spark, df, database, name)
-        write_zone_table(reports.in_presentation_order(name, spark.table(target)), gold, name, fmt)
-        if done_root:
-            spark.createDataFrame([(name,)], "report string").write.mode("overwrite") \
-                .json(f"{done_root}/{name}")
+    run = _markers(gold, run_id) if run_id else None
+    tables = _staged_inputs(spark, landing, fmt, run)
+
+    def build(name: str) -> None:
+        table = warehouse.qualified(database, name)
+        if run and path_exists(spark, f"{run}/{name}") and spark.catalog.tableExists(f"{database}.{name}"):
+            if spark.read.text(f"{run}/{name}").first()[0] == _content(spark.table(table)):
+                return
+        warehouse.replace_table(spark, reports.compute_report(name, tables), database, name)
+        write_zone_table(reports.in_presentation_order(name, spark.table(table)), gold, name, fmt)
+        if run:
+            _mark(spark, f"{run}/{name}", _content(spark.table(table)))
+
+    _side_by_side(build, report_names)
     return warehouse.load_report(spark, database, report_names)
 
 
+def _side_by_side(job: Callable[[str], object], names: Iterable[str], at_once: int = 4) -> list:
+    """Run a job for each name, some at once; results in order of the names, the first error is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(job, names))
+
+
+def _staged_inputs(spark: SparkSession, landing: str, fmt: str, run: str | None) -> dict[str, DataFrame]:
+    """Typed Parquet copies of the landed tables; those of a run are made once and reused."""
+    if run and path_exists(spark, f"{run}/inputs"):
+        folder = spark.read.text(f"{run}/inputs").first()[0]
+        return {name: spark.read.parquet(f"{folder}/{name}") for name in GOLD_INPUTS}
+    landed = read_zone(spark, landing, GOLD_INPUTS, fmt)
+    folder = f"{run}/staged-{uuid.uuid4().hex}" if run else work_dir(spark, "staging")
+    _side_by_side(lambda name: landed[name].write.parquet(f"{folder}/{name}"), GOLD_INPUTS)
+    if run:
+        _mark(spark, f"{run}/inputs", folder)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in GOLD_INPUTS}
+
+
+def _mark(spark: SparkSession, path: str, note: str) -> None:
+    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def _content(table: DataFrame) -> str:
+    """Columns, row count and an order-free checksum of a table."""
+    n, checksum = table.select(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return f"{','.join(table.columns)} {n} {checksum}"
+
+
 def refresh_report(spark: SparkSession, landing: str, gold: str, name: str,
                    fmt: str = "csv") -> DataFrame:
     """Rebuild report ``name`` from only its landed inputs and replace it in gold.

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, PENDING, day_of_week, full_name, status_is
 from storeline.operators.grouping import grouped_sum, sum_or_zero, top_per_group
-from storeline.operators.model import (completed_lines, join_splitting_hot_keys,
-                                       lines_with_products, order_lines, product_hierarchy)
+from storeline.operators.model import completed_lines, lines_with_products, order_lines
 
 
 def revenue_by_order_date(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -51,11 +50,11 @@ def _completed_units_by_product(orders: DataFrame, order_items: DataFrame) -> Da
 def units_by_category(orders: DataFrame, order_items: DataFrame, products: DataFrame,
                       categories: DataFrame, departments: DataFrame) -> DataFrame:
     """Completed units per (department_name, category_name)."""
-    hierarchy = product_hierarchy(products.select("product_id", "product_category_id"),
-                                  categories.select("category_id", "category_department_id",
-                                                    "category_name"),
-                                  departments.select("department_id", "department_name"))
-    lines = lines_with_products(_completed_units_by_product(orders, order_items), hierarchy)
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id", "category_department_id",
+                                   "category_name"),
+                 departments.select("department_id", "department_name"))
+    lines = lines_with_products(_completed_units_by_product(orders, order_items), *hierarchy)
     return grouped_sum(lines, ["department_name", "category_name"], "order_item_quantity")
 
 
@@ -94,13 +93,13 @@ def units_by_customer_department(customers: DataFrame, orders: DataFrame, order_
     to customers, so the customer join sees at most one row per customer and
     department however many lines a customer has.
     """
-    hierarchy = product_hierarchy(products.select("product_id", "product_category_id"),
-                                  categories.select("category_id", "category_department_id"),
-                                  departments.select("department_id", "department_name"))
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id", "category_department_id"),
+                 departments.select("department_id", "department_name"))
     lines = completed_lines(orders.select("order_id", "order_status", "order_customer_id"),
                             order_items.select("order_item_order_id", "order_item_product_id",
                                                "order_item_quantity"))
-    per_id = (lines_with_products(lines, hierarchy)
+    per_id = (lines_with_products(lines, *hierarchy)
               .where(F.col("department_name").isNotNull() & F.col("order_customer_id").isNotNull())
               .groupBy("order_customer_id", "department_name")
               .agg(F.sum("order_item_quantity").alias("units")))
@@ -135,22 +134,21 @@ def full_orders(orders: DataFrame, customers: DataFrame, order_items: DataFrame,
 
     Orders meet customers before lines: the order table is smaller than the
     line table, so the join whose key can be hot (a shared customer) moves
-    fewer rows, and hot customers are joined through a broadcast of their
-    rows rather than a shuffle partition of their own.
+    fewer rows. Adaptive execution splits a hot customer's partition.
     """
-    hierarchy = product_hierarchy(
+    hierarchy = (
         products.select("product_id", "product_category_id", "product_name"),
         categories.select("category_id", "category_department_id", "category_name"),
         departments.select("department_id", "department_name"))
-    with_customer = join_splitting_hot_keys(
-        orders, customers.select("customer_id", "customer_fname", "customer_lname",
-                                 "customer_street", "customer_city", "customer_state",
-                                 "customer_zipcode"), "order_customer_id", "customer_id")
+    with_customer = orders.join(
+        customers.select("customer_id", "customer_fname", "customer_lname", "customer_street", "customer_city",
+                         "customer_state", "customer_zipcode"),
+        F.col("order_customer_id") == F.col("customer_id"), "inner")
     lines = order_lines(with_customer,
                         order_items.select("order_item_order_id", "order_item_product_id",
                                            "order_item_quantity", "order_item_product_price",
                                            "order_item_subtotal"))
-    return lines_with_products(lines, hierarchy).select(*FULL_ORDERS_COLUMNS)
+    return lines_with_products(lines, *hierarchy).select(*FULL_ORDERS_COLUMNS)
 
 
 # Report name -> the tables it reads, in the order its function takes them.

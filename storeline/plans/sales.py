@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from storeline.functions.columns import (COMPLETE, calendar_day, day_of_week, month_text, ntz,
                                          status_is, whole_days_between)
 from storeline.operators.grouping import sum_or_zero, top_n_per_group
-from storeline.operators.model import (lines_with_products, order_lines, product_categories,
-                                       product_hierarchy)
+from storeline.operators.model import lines_with_products, order_lines
 
 OPEN_STATUSES = ("PENDING", "PENDING_PAYMENT", "PROCESSING", "PAYMENT_REVIEW", "ON_HOLD")
 
@@ -28,17 +27,17 @@ def _completed(orders: DataFrame, items: DataFrame, order_cols=(), item_cols=())
     return order_lines(o, i)
 
 
-def _names_hierarchy(products, categories, departments) -> DataFrame:
-    return product_hierarchy(products.select("product_id", "product_category_id"),
-                             categories.select("category_id", "category_department_id",
-                                               "category_name"),
-                             departments.select("department_id", "department_name"))
+def _names_hierarchy(products, categories, departments) -> tuple[DataFrame, ...]:
+    return (products.select("product_id", "product_category_id"),
+            categories.select("category_id", "category_department_id",
+                              "category_name"),
+            departments.select("department_id", "department_name"))
 
 
 def revenue_by_department_day(orders, order_items, products, categories, departments) -> DataFrame:
     lines = _completed(orders, order_items, ["order_date"],
                        ["order_item_product_id", "order_item_quantity", "order_item_subtotal"])
-    joined = lines_with_products(lines, _names_hierarchy(products, categories, departments))
+    joined = lines_with_products(lines, *_names_hierarchy(products, categories, departments))
     return (joined.where(F.col("order_date").isNotNull() & F.col("department_name").isNotNull())
             .groupBy(calendar_day("order_date").alias("order_day"), "department_name")
             .agg(sum_or_zero("order_item_subtotal").alias("revenue"),
@@ -50,7 +49,7 @@ def revenue_rollup_department_category(orders, order_items, products, categories
     """Revenue and units per (department, category), per department, and in total."""
     lines = _completed(orders, order_items, [],
                        ["order_item_product_id", "order_item_quantity", "order_item_subtotal"])
-    joined = (lines_with_products(lines, _names_hierarchy(products, categories, departments))
+    joined = (lines_with_products(lines, *_names_hierarchy(products, categories, departments))
               .where(F.col("department_name").isNotNull() & F.col("category_name").isNotNull()))
     rolled = (joined.rollup("department_name", "category_name")
               .agg(sum_or_zero("order_item_subtotal").alias("revenue"),
@@ -65,9 +64,9 @@ def revenue_rollup_department_category(orders, order_items, products, categories
 def monthly_revenue_by_category(orders, order_items, products, categories) -> DataFrame:
     lines = _completed(orders, order_items, ["order_date"],
                        ["order_item_product_id", "order_item_subtotal"])
-    hierarchy = product_categories(products.select("product_id", "product_category_id"),
-                                   categories.select("category_id", "category_name"))
-    joined = lines_with_products(lines, hierarchy).where(F.col("order_date").isNotNull())
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id", "category_name"))
+    joined = lines_with_products(lines, *hierarchy).where(F.col("order_date").isNotNull())
     return (joined.groupBy(month_text("order_date").alias("month"), "category_id")
             .agg(F.any_value("category_name").alias("category_name"),
                  sum_or_zero("order_item_subtotal").alias("revenue"),
@@ -89,9 +88,9 @@ def top_products_by_revenue(orders, order_items, products, n: int = 10) -> DataF
 
 def top_products_per_category(orders, order_items, products, categories, n: int = 3) -> DataFrame:
     lines = _completed(orders, order_items, [], ["order_item_product_id", "order_item_quantity"])
-    hierarchy = product_categories(products.select("product_id", "product_category_id"),
-                                   categories.select("category_id"))
-    units = (lines_with_products(lines, hierarchy)
+    hierarchy = (products.select("product_id", "product_category_id"),
+                 categories.select("category_id"))
+    units = (lines_with_products(lines, *hierarchy)
              .groupBy("category_id", "product_id")
              .agg(sum_or_zero("order_item_quantity").alias("units")))
     ranked = top_n_per_group(units, "category_id",

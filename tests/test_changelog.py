@@ -13,6 +13,8 @@ from conftest import data_root
 from helpers import assert_same, duck, rows, sql_rows
 from storeline.operators.ranking import global_row_number, ntile_from_rank, with_previous
 from storeline.plans import changelog, jobs
+from storeline.sources.tables import read_table
+from storeline.streaming import order_updates
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -88,22 +90,37 @@ def test_scd2_merge_and_rerun(spark):
     assert rows(again) == got
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    from storeline.operators.model import hot_keys, join_splitting_hot_keys
-    big = spark.createDataFrame(_hot_rows(2000), "k bigint, pos bigint, v bigint")
-    small = spark.createDataFrame([(k, f"name {k}") for k in range(1, 50)] + [(None, "none")],
-                                  "id bigint, name string")
-    assert hot_keys(big, "k", 0.2) == [1]
-    got = rows(join_splitting_hot_keys(big, small, "k", "id", share=0.2))
-    want = rows(big.join(small, big.k == small.id, "inner"))
-    assert got == want
-
-
-def test_hot_key_left_join_keeps_null_and_unmatched_keys(spark):
-    from storeline.operators.model import join_splitting_hot_keys
-    big = spark.createDataFrame(_hot_rows(2000) + [(None, 9999, 1), (777, 10000, 2)],
-                                "k bigint, pos bigint, v bigint")
-    small = spark.createDataFrame([(k, f"name {k}") for k in range(1, 50)], "id bigint, name string")
-    got = rows(join_splitting_hot_keys(big, small, "k", "id", how="left", share=0.2))
-    want = rows(big.join(small, big.k == small.id, "left"))
-    assert got == want
+def test_a_second_log_changes_only_its_orders(spark, scratch_dir):
+    root = str(data_root() / "sf0.001")
+    before = {r.order_id: r for r in jobs.apply_order_updates(spark, root, out=scratch_dir).collect()}
+    chosen = min(before)
+    # made-up changes: a new status for one order, and an old change that must not count
+    late = spark.createDataFrame([(chosen, 10**12, "u", None, 7, "CLOSED"), (max(before), -5, "d", None, None, None)],
+                                 "order_id long, last_seq long, op string, order_date timestamp_ntz, "
+                                 "order_customer_id long, order_status string")
+    table = f"{scratch_dir}/retail_orders_current"
+    order_updates.upsert(spark, late, table, ["order_id"], delete=F.col("op") == "d", version="last_seq")
+    after = {r.order_id: r for r in order_updates.read_upserted(spark, table).collect()}
+    assert after[chosen].order_status == "CLOSED" and after[chosen].last_seq == 10**12
+    changed = {k for k in before if k not in after or after[k].order_status != before[k].order_status}
+    assert changed <= {chosen, max(before)} and set(after) <= set(before)
+
+
+def test_a_hot_customer_is_split_between_tasks(spark):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        orders, customers = (read_table(spark, str(data_root() / "sf0.01"), n) for n in ("retail_orders", "customers"))
+        # made-up share: half of all orders belong to the guest account
+        orders = orders.withColumn("order_customer_id", F.when(F.col("order_id") % 2 == 0, 1).otherwise(F.col("order_customer_id")))
+        wide = orders.repartition(8).join(customers, F.col("order_customer_id") == F.col("customer_id"))
+        wide.collect()
+        assert "skew=true" in wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

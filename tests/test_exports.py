@@ -76,7 +76,7 @@ def test_erasure_matches_sql_and_can_be_repeated(spark, scratch_dir):
         assert_same(rows(result), want)
         landed = [read_dataset(spark, f"{scratch_dir}/{n}", n, "parquet") for n in names]
         seen.append([t.select(F.count("*"), F.sum(F.hash("*").cast("bigint"))).first() for t in landed])
-        assert landed[2].count() == duck(root).sql("SELECT count(*) FROM product_reviews").fetchone()[0]
+        assert landed[2].count() == duck(root).sql("SELECT count(*) FROM product_reviews").fetchall()[0][0]
         named = landed[2].join(result.where("erased"), "customer_id", "left_semi")
         assert named.count() == 0
     assert seen[0] == seen[1]

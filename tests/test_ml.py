@@ -38,3 +38,6 @@ def test_models_produce_one_row_per_subject(spark):
     assert forecast.where(F.col("forecast_units") < 0).count() == 0
     fraud = jobs.fraud_order_classifier(spark, root)
     assert fraud.count() == read_table(spark, root, "retail_orders").count()
+    churn = jobs.churn_classifier(spark, root)
+    assert churn.where("p_churn between 0 and 1").count() == churn.select("customer_id").distinct().count() == churn.count()
+    assert read_table(spark, root, "customers").join(churn, "customer_id", "left_anti").count() == 0

@@ -90,18 +90,18 @@ def test_document_source_wins_a_name_clash(spark, scratch_dir):
     assert got == {"customers": ("documents", 1)}
 
 
-def test_resume_skips_finished_reports(spark, scratch_dir):
+def test_a_resumed_build_keeps_its_first_inputs(spark, scratch_dir):
     root = str(data_root() / "sf0.001")
-    _landing(spark, root, f"{scratch_dir}/landing")
-    db, run = f"gold_{uuid.uuid4().hex[:8]}", "run-1"
-    pipelines.build_gold(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gold", db,
-                         report_names=["full_orders"], run_id=run)
+    landing, gold = f"{scratch_dir}/landing", f"{scratch_dir}/gold"
+    _landing(spark, root, landing)
+    db = f"gold_{uuid.uuid4().hex[:8]}"
+    pipelines.build_gold(spark, landing, gold, db, report_names=["full_orders", "pending_ordersxcustomers"], run_id="a")
     spark.sql(f"DROP TABLE {db}.full_orders")
-    spark.createDataFrame([(1,)], "x int").write.format("parquet").saveAsTable(f"{db}.full_orders")
-    pipelines.build_gold(spark, f"{scratch_dir}/landing", f"{scratch_dir}/gold", db,
-                         report_names=["full_orders", "avg_earning_per_weekday"], run_id=run)
-    assert spark.table(f"{db}.full_orders").columns == ["x"]
-    assert spark.table(f"{db}.avg_earning_per_weekday").count() == 7
+    pipelines.land_table(spark, read_table(spark, root, "retail_orders").limit(3), landing, "retail_orders")
+    got = pipelines.build_gold(spark, landing, gold, db, run_id="a")
+    tables = read_tables(spark, root, pipelines.GOLD_INPUTS)
+    assert {r.table_name: r.n_rows for r in got.collect()} == {
+        n: reports.compute_report(n, tables).count() for n in reports.REPORT_NAMES}
 
 
 def test_increments_land_each_order_once(spark, scratch_dir):

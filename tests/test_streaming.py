@@ -4,6 +4,7 @@ with a stop and restart between deliveries."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import numpy as np
 
@@ -119,3 +120,24 @@ def test_a_null_key_is_updated_in_place(spark, scratch_dir):
         stream.upsert(spark, spark.createDataFrame([(None, 5, n)], "status string, hour int, n int"),
                       f"{scratch_dir}/t", ["status", "hour"])
     assert [tuple(r) for r in stream.read_upserted(spark, f"{scratch_dir}/t").collect()] == [(None, 5, 2)]
+
+
+def test_a_merge_stopped_while_replacing_buckets_is_finished(spark, scratch_dir):
+    table, kind = f"{scratch_dir}/t", "id long, n int"
+    stream.upsert(spark, spark.createDataFrame([(i, 0) for i in range(50)], kind), table, ["id"], buckets=2)
+    stream.upsert(spark, spark.createDataFrame([(1, 1)], kind), table, ["id"], buckets=2)
+    # as after a stop: the merge is noted, one bucket is gone and nothing has replaced it
+    whole = f"{scratch_dir}/staged"
+    spark.read.parquet(table).write.parquet(whole)
+    stream._note_merge(spark, table, whole)
+    shutil.rmtree(f"{table}/_bucket=0")
+    stream.upsert(spark, spark.createDataFrame([(1, 2)], kind), table, ["id"], buckets=2)
+    got = {r.id: r.n for r in stream.read_upserted(spark, table).collect()}
+    assert got == {i: 2 if i == 1 else 0 for i in range(50)}
+
+
+def test_a_late_lower_version_changes_nothing(spark, scratch_dir):
+    for version, name in ((None, "start"), (5, "new"), (3, "late"), (5, "again")):
+        stream.upsert(spark, spark.createDataFrame([(1, version, name)], "id int, v int, name string"),
+                      f"{scratch_dir}/t", ["id"], version="v")
+    assert [tuple(r) for r in stream.read_upserted(spark, f"{scratch_dir}/t").collect()] == [(1, 5, "new")]
