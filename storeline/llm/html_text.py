@@ -4,9 +4,10 @@ The page becomes a tree of elements. Each element's density is its text length
 per tag, lowered where much of the text is link text. Summed over the children
 of an element, densities single out the one that holds the article: of the
 elements at least as dense as the sparsest one on the way from ``body`` to the
-densest, the one with the largest sum is taken. Inside it, blocks that are
-navigation, notices, adverts, forms or reader comments by their tag, role or
-class are left out.
+densest, the one with the largest sum is taken, and extended to every ancestor
+that holds more text as dense as that. Inside it, blocks that are navigation,
+notices, adverts, forms or reader comments by their tag, role or class are left
+out.
 """
 
 from __future__ import annotations
@@ -116,8 +117,18 @@ def _elements(root: _Element) -> list[_Element]:
     return found
 
 
-def _measure(elements: list[_Element], body: _Element) -> None:
-    """Fill in each element's counts and its composite text density."""
+def _density(chars: int, link_chars: int, tags: int, links: int, page_share: float) -> float:
+    """Composite text density; ``page_share`` is the share of link text in the whole page."""
+    if chars <= 0:
+        return 0.0
+    plain = max(1, chars - link_chars)
+    base = math.log(chars / plain * link_chars + page_share * chars + math.e)
+    ratio = chars / max(1, link_chars) * max(1, tags) / max(1, links)
+    return chars / max(1, tags) * math.log(max(ratio, 1.0) + 1) / math.log(base + math.e - 1)
+
+
+def _measure(elements: list[_Element], body: _Element) -> float:
+    """Fill in each element's counts and density; returns the share of link text in the page."""
     for e in reversed(elements):
         if e.name == "head" or e.furniture:
             e.chars = e.link_chars = e.tags = e.links = 0
@@ -132,18 +143,39 @@ def _measure(elements: list[_Element], body: _Element) -> None:
             e.link_chars, e.links = e.chars, e.links + 1
     page_share = body.link_chars / max(1, body.chars)
     for e in elements:
-        if e.chars:
-            plain = max(1, e.chars - e.link_chars)
-            base = math.log(e.chars / plain * e.link_chars + page_share * e.chars + math.e)
-            ratio = e.chars / max(1, e.link_chars) * max(1, e.tags) / max(1, e.links)
-            e.density = e.chars / max(1, e.tags) * math.log(max(ratio, 1.0) + 1) / math.log(base + math.e - 1)
+        e.density = _density(e.chars, e.link_chars, e.tags, e.links, page_share)
+    return page_share
+
+
+def _whole_article(part: _Element, body: _Element, threshold: float, page_share: float) -> _Element:
+    """The highest ancestor that holds more text of the threshold's density beside the part, or is its article.
+
+    Lists of links that stand beside the text outside an article element are
+    menus and become furniture.
+    """
+    path, top = [part], 0
+    while path[-1] is not body and path[-1].parent is not None:
+        here, parent = path[-1], path[-1].parent
+        path.append(parent)
+        blocks = [c for c in parent.children if isinstance(c, _Element) and c.name in _BLOCK]
+        loose = [getattr(parent, n) - sum(getattr(c, n) for c in blocks) for n in ("chars", "link_chars", "tags", "links")]
+        loose[2] -= len(blocks)  # text that stands in the parent itself, with its inline elements
+        if (parent.name in ("article", "main") or _density(*loose, page_share) >= threshold
+                or any(c.density >= threshold for c in blocks if c is not here and not c.furniture)):
+            top = len(path) - 1
+    inside = max((i for i, e in enumerate(path[:top + 1]) if e.name in ("article", "main")), default=0)
+    for here, parent in zip(path[inside:top], path[inside + 1:top + 1]):
+        for c in parent.children:
+            if isinstance(c, _Element) and c is not here and c.links > 1 and c.link_chars > 0.8 * c.chars:
+                c.furniture = True
+    return path[top]
 
 
 def main_element(root: _Element) -> _Element:
-    """The element whose children's densities sum highest above the threshold of the body path."""
+    """The article: where densities sum highest above the threshold of the body path, with the text around it."""
     elements = _elements(root)
     body = next((e for e in elements if e.name == "body"), root)
-    _measure(elements, body)
+    page_share = _measure(elements, body)
     sums = {id(e): sum(c.density for c in e.children if isinstance(c, _Element)) for e in elements}
     inside = [e for e in elements if e.chars and not e.furniture]
     if not inside:
@@ -155,10 +187,9 @@ def main_element(root: _Element) -> _Element:
         step = step.parent
     threshold = min(path)
     best = max((e for e in inside if e.density >= threshold), key=lambda e: sums[id(e)])
-    while best.parent is not None and (best.name not in _BLOCK or best.name == "p"
-                                       or best.parent.name in ("article", "main")):
-        best = best.parent  # the article's own heading and lead stand beside its densest part
-    return best
+    while best.parent is not None and (best.name not in _BLOCK or best.name == "p"):
+        best = best.parent
+    return _whole_article(best, body, threshold, page_share)
 
 
 def block_texts(element: _Element) -> list[str]:

@@ -120,3 +120,15 @@ def test_main_text_of_pages(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, ""), (2, None, "<p>a<"), (4, "u", "<script>x")],
                                  "page_id bigint, url string, html string")
     assert [r["n_chars"] for r in html_text.extract_main_text(rows.coalesce(1)).collect()][:2] == [0, 0]
+
+
+def test_main_text_holds_all_parts_of_an_article():
+    paragraph, items = f"<p>{'word ' * 100}</p>", f"<li>{'item ' * 20}</li>" * 20
+    section = f"<section>{paragraph * 5}</section>"
+    menu, imprint = "<div><a href=/a>One</a> <a href=/b>Two</a></div>", "<div>Imprint</div>"
+    for article, n_blocks in ((f"<div>{paragraph * 2}<ul>{items}</ul></div>", 22), (f"<div>{section * 2}</div>", 10),
+                              (f"<article><div>{section * 2}</div></article>", 10),
+                              (f"<div><div>{section}</div>{menu}{section}</div>", 10),
+                              (f"<div>{'loose ' * 100}<br>{section}</div>", 6)):
+        blocks = html_text.main_text(f"<body>{menu}{article}{imprint}</body>").split("\n")
+        assert len(blocks) == n_blocks and not {"One Two", "Imprint"} & set(blocks)
