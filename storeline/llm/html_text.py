@@ -41,6 +41,14 @@ _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|"
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
     r"respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Parts of a class or id that tell what the page's layout has or lacks: ``with-sidebar``, ``no-comments``, ``nav-open``.
+_MODIFIER = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:with|without|has|have|no|hide|show)[_-]+\S+|"
+    r"(?<!\S)\S+[_-](?:open|opened|closed|collapsed|expanded|enabled|disabled|on|off)(?!\S)", re.I)
+#: Page parts whose name also stands in names of the layout around the article, such as ``page-sidebar-left``.
+_LAYOUT = re.compile(
+    r"[^\s_-][_-]+(?:banner|footer|masthead|menu|nav|navbar|navigation|sidebar|toolbar|widget)(?:$|[\s_-])|"
+    r"(?:^|[\s_-])(?:banner|footer|masthead|menu|nav|navbar|navigation|sidebar|toolbar|widget)[_-]+[^\s_-]", re.I)
 _PIECE = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|"
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
@@ -49,22 +57,28 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden
 
 
 class _Element:
-    __slots__ = ("children", "chars", "density", "furniture", "link_chars", "links", "name", "parent", "tags")
+    __slots__ = ("children", "chars", "density", "furniture", "link_chars", "links", "marks", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: _Element | None, furniture: bool = False):
-        self.name, self.parent, self.furniture = name, parent, furniture
+    def __init__(self, name: str, parent: _Element | None, furniture: bool = False, marks: str = ""):
+        self.name, self.parent, self.furniture, self.marks = name, parent, furniture or bool(marks), marks
         self.children: list[_Element | str] = []
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = 0.0
 
 
 def _is_furniture(name: str, attributes: str, inside: _Element) -> bool:
+    """Whether an element is furniture by its tag, or hidden."""
     if name in _FURNITURE or name == "header" and inside.name not in ("article", "main", "section"):
         return True
+    return bool(attributes) and name not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _marks(name: str, attributes: str) -> str:
+    """The names by which an element is furniture, unless its text shows that it is the layout around the article."""
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        _MARKED.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+        return ""
+    names = (a or b or c for a, b, c in _NAMES.findall(attributes))
+    return " ".join(n for n in names if _MARKED.search(n) and _MARKED.search(_MODIFIER.sub(" ", n)))
 
 
 def parse(page: str) -> _Element:
@@ -98,7 +112,8 @@ def parse(page: str) -> _Element:
                 here = open_.parent
         while here.parent is not None and here.name in _ENDS.get(name, ()):
             here = here.parent
-        child = _Element(name, here, _is_furniture(name, piece[3], here))
+        fixed = _is_furniture(name, piece[3], here)
+        child = _Element(name, here, fixed, "" if fixed else _marks(name, piece[3]))
         here.children.append(child)
         if name not in _VOID and not piece[3].endswith("/"):
             here = child
@@ -117,6 +132,30 @@ def _elements(root: _Element) -> list[_Element]:
     return found
 
 
+def _keep_layout(elements: list[_Element]) -> None:
+    """Marked elements around most of the page's unlinked text are its layout, not furniture.
+
+    Reader comments and notices can be longer than the article, so an element
+    named after them must also hold the main heading, or all of the text.
+    """
+    if not any(e.marks for e in elements):
+        return
+    plain: dict[int, int] = {}
+    headed = set()
+    for e in reversed(elements):
+        if e.name in ("a", "head") or e.furniture and not e.marks:
+            plain[id(e)] = 0
+            continue
+        plain[id(e)] = sum(len(c.strip()) if isinstance(c, str) else plain[id(c)] for c in e.children)
+        if e.name in ("h1", "main") or id(e) in headed:
+            headed.update((id(e), id(e.parent)))
+    whole = plain[id(elements[0])]
+    for e in elements:
+        own = plain[id(e)]
+        if e.marks and 2 * own > whole and (own == whole or id(e) in headed or _LAYOUT.search(e.marks)):
+            e.furniture = False
+
+
 def _density(chars: int, link_chars: int, tags: int, links: int, page_share: float) -> float:
     """Composite text density; ``page_share`` is the share of link text in the whole page."""
     if chars <= 0:
@@ -175,6 +214,7 @@ def main_element(root: _Element) -> _Element:
     """The article: where densities sum highest above the threshold of the body path, with the text around it."""
     elements = _elements(root)
     body = next((e for e in elements if e.name == "body"), root)
+    _keep_layout(elements)
     page_share = _measure(elements, body)
     sums = {id(e): sum(c.density for c in e.children if isinstance(c, _Element)) for e in elements}
     inside = [e for e in elements if e.chars and not e.furniture]

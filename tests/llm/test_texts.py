@@ -132,3 +132,14 @@ def test_main_text_holds_all_parts_of_an_article():
                               (f"<div>{'loose ' * 100}<br>{section}</div>", 6)):
         blocks = html_text.main_text(f"<body>{menu}{article}{imprint}</body>").split("\n")
         assert len(blocks) == n_blocks and not {"One Two", "Imprint"} & set(blocks)
+
+
+def test_main_text_survives_layout_classes():
+    article = "<h2>Title</h2>" + f"<p>{'word ' * 100}</p>" * 3
+    comments = f"<div class=comments-area><p>{'reply ' * 400}</p></div>"  # made up, longer than the article
+    for names in ("content with-sidebar", "has-sidebar", "no-comments", "nav-open", "page-sidebar-left", "site--no-right-sidebar"):
+        page = f"<body><div>Imprint</div><div class='{names}'>{article}<div class=sidebar>Aside</div></div></body>"
+        assert html_text.main_text(page).count("word") == 300, names
+        assert "Aside" not in html_text.main_text(page)
+    assert html_text.main_text(f"<body><div>{article}</div>{comments}</body>").count("reply") == 0
+    assert html_text.main_text(f"<div class=comments><h1>T</h1>{article}</div><p>Imprint</p>").count("word") == 300
