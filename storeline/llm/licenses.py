@@ -1,10 +1,11 @@
 """Licence scan by canonical digests.
 
 Two spellings of one licence differ in case, punctuation, line breaks, their
-copyright line and a few equivalent words. With these differences removed, a
-licence has one canonical form, and finding known licences is a hash join of
-digests. Looked up are every whole text and every single line of it, so a text
-that is a licence and a one-line notice inside another text are both found.
+heading, their copyright line and a few equivalent words. With these
+differences removed, a licence has one canonical form, and finding known
+licences is a hash join of digests. Looked up are every whole text and every
+single line of it, so a text that is a licence and a one-line notice inside
+another text are both found.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from storeline.llm.license_texts import NAMES, TEXTS
 
+#: Words that open a notice, before "under".
+GRANTED = "(licensed|released|distributed|published|available|provided)"
 #: Equivalent spellings: pattern in lower-case text without punctuation -> canonical wording.
 EQUIVALENT = {
     r"\blicence(s|d)?\b": "license$1",
@@ -26,19 +29,28 @@ EQUIVALENT = {
     r"\b(version|v) (?=\d)": "",
     r"(?<=\d) 0\b": "",
     r"^(this (work|file|software|program|project|document|code) is )?"
-    r"((dual )?licensed|released|distributed|published|available|provided) under (the terms of )?(the |an? )?": "license notice ",
+    rf"((dual )?{GRANTED}) under (the terms of )?(the |an? )?": "license notice ",
 }
-#: Every known text holds one of these words, so texts without any need no digest.
-MARKERS = ("licen", "warranty")
+#: A heading, made of licence names only, before the first words of a licence.
+HEADING = (r"^(?:(?:the|mit|expat|isc|zlib|libpng|bsd|free|freebsd|[0-9]|clause|new|revised|modified|simplified|or|license) )+"
+           r"(?=permission (?:is|to) |redistribution and use |this software is provided )")
+
+
+def may_match(text: Column) -> Column:
+    """False only for texts that cannot be known: every licence speaks of warranties, every notice grants "under" something."""
+    lower = F.lower(text)
+    opening = rf"{GRANTED.replace('licensed', 'licen[sc]ed')}[^\p{{L}}\p{{N}}]+under|licen[sc]e[^\p{{L}}\p{{N}}]+notice"
+    return F.contains(lower, F.lit("warrant")) | (
+        F.contains(lower, F.lit("under")) | F.contains(lower, F.lit("notice"))) & lower.rlike(opening)
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, punctuation or repeated white space, one wording for equivalent spellings."""
+    """Lower case, no heading, copyright lines, punctuation or repeated white space, one wording for equivalent spellings."""
     out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for pattern, wording in EQUIVALENT.items():
         out = F.regexp_replace(out, pattern, wording)
-    return F.trim(F.regexp_replace(out, r"^mit license (?=permission)", ""))
+    return F.trim(F.regexp_replace(out, HEADING, ""))
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -56,13 +68,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     line (from 1). Null and empty texts have no rows; repeated documents are
     each reported.
     """
-    def marked(text):
-        lower = F.lower(text)
-        return F.exists(F.array(*map(F.lit, MARKERS)), lambda m: F.contains(lower, m))
-
-    lines = (documents.where(marked(F.col("text")))
+    lines = (documents.where(may_match(F.col("text")))
              .select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", r"\r?\n"))).alias("line", "part"))
-             .where(marked(F.col("part"))))
+             .where(may_match(F.col("part"))))
     found = (lines.select("doc_id", "line", F.sha2(canonical(F.col("part")), 256).alias("digest"))
              .join(F.broadcast(known_digests(documents.sparkSession)), "digest"))
     # a text of one line is its own first line

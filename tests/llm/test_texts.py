@@ -98,6 +98,18 @@ def test_license_scan_sees_through_spelling(spark):
     assert found == {(1, 0, "MIT"), (2, 2, "Apache-2.0"), (5, 0, "CC-BY-NC-4.0")}
 
 
+def test_every_known_license_is_found(spark):
+    heading = {"MIT": "The MIT License (MIT)", "BSD-2-Clause": "BSD 2-Clause License", "ISC": "ISC License", "Zlib": "zlib License",
+               "BSD-3-Clause": 'BSD 3-Clause "New" or "Revised" License'}
+    texts = [(k, part) for k, text in licenses.TEXTS.items()
+             for part in (text, f"{heading.get(k, '')}\n\nCopyright 2020 Somebody\n\n{text}")]
+    texts += [(k, f"{verb} under {name}.") for k, names in licenses.NAMES.items() for name in names
+              for verb in ("Licensed", "Released", "This work is distributed")]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r["doc_id"], r["license_id"]) for r in licenses.scan_licenses(rows).where("line = 0").collect()}
+    assert found == {(i, k) for i, (k, _) in enumerate(texts)}
+
+
 def test_next_rows_follow_by_id_over_many_ranges(spark):
     ids = [None, *range(0, 90, 3), 10**12]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id bigint, text string")
