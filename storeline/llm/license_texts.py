@@ -1,5 +1,7 @@
 """Known licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 #: Names under which a one-line notice refers to a licence.
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
@@ -75,3 +77,6 @@ TEXTS = {
         "software.\n"
         "3. This notice may not be removed or altered from any source distribution."),
 }
+#: The long texts are files named after their licence.
+TEXTS |= {file.name.removesuffix(".txt"): file.read_text("utf-8")
+          for file in files("storeline.llm").joinpath("license_files").iterdir() if file.name.endswith(".txt")}

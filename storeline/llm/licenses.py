@@ -36,17 +36,21 @@ HEADING = (r"^(?:(?:the|mit|expat|isc|zlib|libpng|bsd|free|freebsd|[0-9]|clause|
            r"(?=permission (?:is|to) |redistribution and use |this software is provided )")
 
 
+#: Words after "copyright" where a line that starts with it is part of the licence, not a copyright line.
+WORDING = "also|and|holders?|interest|law|licen[sc]es?|line|notices?|on|or|owners?|rights?|statement|treaty"
+
+
 def may_match(text: Column) -> Column:
-    """False only for texts that cannot be known: every licence speaks of warranties, every notice grants "under" something."""
+    """False only for texts that cannot be known: licences speak of warranties or are the lesser GPL, notices grant "under" something."""
     lower = F.lower(text)
     opening = rf"{GRANTED.replace('licensed', 'licen[sc]ed')}[^\p{{L}}\p{{N}}]+under|licen[sc]e[^\p{{L}}\p{{N}}]+notice"
-    return F.contains(lower, F.lit("warrant")) | (
+    return F.contains(lower, F.lit("warrant")) | F.contains(lower, F.lit("lesser")) | (
         F.contains(lower, F.lit("under")) | F.contains(lower, F.lit("notice"))) & lower.rlike(opening)
 
 
 def canonical(text: Column) -> Column:
     """Lower case, no heading, copyright lines, punctuation or repeated white space, one wording for equivalent spellings."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    out = F.regexp_replace(F.lower(text), rf"(?m)^\W*(copyright\b(?!\W+(?:{WORDING})\b)|\(c\)|©|all rights reserved).*$", " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for pattern, wording in EQUIVALENT.items():
         out = F.regexp_replace(out, pattern, wording)
@@ -55,8 +59,10 @@ def canonical(text: Column) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """license_id, digest of every known text and notice (a fixed list, a few hundred rows)."""
-    lead = ("Licensed under {}", "Licensed under the {}")
-    rows = [*TEXTS.items(), *((k, line.format(name)) for k, names in NAMES.items() for name in names for line in lead)]
+    lead = ("Licensed under {}", "Licensed under the {}", 'Licensed under the {} (the "License")')
+    end = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence and is often left out
+    terms = [(k, text[:text.index(end)] + part) for k, text in TEXTS.items() if end in text for part in ("", end)]
+    rows = [*TEXTS.items(), *terms, *((k, line.format(name)) for k, names in NAMES.items() for name in names for line in lead)]
     return (spark.createDataFrame(rows, "license_id string, text string")
             .select("license_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct())
 

@@ -110,6 +110,18 @@ def test_every_known_license_is_found(spark):
     assert found == {(i, k) for i, (k, _) in enumerate(texts)}
 
 
+def test_long_licenses_are_found_in_any_wrapping(spark):
+    long = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense")
+    apache = licenses.TEXTS["Apache-2.0"]
+    wrapped = apache.replace(" copyright license", "\ncopyright license")
+    texts = [*((k, licenses.TEXTS[k]) for k in long), ("Apache-2.0", wrapped),
+             ("Apache-2.0", apache[:apache.index("APPENDIX")]),
+             ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");')]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r["doc_id"], r["license_id"]) for r in licenses.scan_licenses(rows).where("line = 0").collect()}
+    assert found == {(i, k) for i, (k, _) in enumerate(texts)}
+
+
 def test_next_rows_follow_by_id_over_many_ranges(spark):
     ids = [None, *range(0, 90, 3), 10**12]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id bigint, text string")
