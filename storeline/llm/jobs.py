@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.llm import (bpe, fingerprints, html_text, language, licenses, mixing, near_duplicates, quality, toxicity,
-                           vector_search)
+from storeline.llm import (bpe, fingerprints, html_text, language, licenses, mixing, near_duplicates, packing, phrases,
+                           quality, toxicity, vector_search)
 from storeline.llm.tables import read
 
 
@@ -62,3 +62,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labels outside one fold of five."""
     documents = read(spark, folder, "documents")
     return quality.score_quality(documents, quality.train_quality_model(documents, read(spark, folder, "labels")))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.find_collocations(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1,024 tokens."""
+    return packing.pack_documents(read(spark, folder, "documents"), bpe.Tokenizer.from_file(bpe.tokenizer_path()))

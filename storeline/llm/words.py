@@ -6,6 +6,8 @@ hash from prefix sums over the bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
@@ -36,24 +38,61 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-end byte offsets of the words in a byte array."""
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True])).view(np.int8)))
+def lower(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[raw]
+
+
+def word_spans(raw: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end byte offsets of the words in a byte array; ``space`` tells which bytes part words."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([True], space[raw], [True])).view(np.int8)))
     return edge[0::2], edge[1::2]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash for each word of the text, A-Z lower-cased, in order."""
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    start, end = word_spans(raw)
+def span_hashes(items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each stretch ``start`` to ``end`` of the items; equal stretches have equal hashes."""
     if not len(start):
         return np.empty(0, np.uint64)
-    up, down = _power_tables(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[:len(raw)], out=sums[1:])
+    up, down = _power_tables(len(items) + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum((items.astype(np.uint64) + np.uint64(1)) * up[:len(items)], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start])
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash for each word of the text, A-Z lower-cased, in order."""
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    return span_hashes(lower(raw), *word_spans(raw))
+
+
+def stretches(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes from each ``start`` to its ``end``, one stretch after the other, and where each begins there."""
+    sizes = end - start
+    at = np.cumsum(sizes) - sizes
+    return raw[np.repeat(start - at, sizes) + np.arange(sizes.sum())], at
+
+
+def single_spaced(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one space after each, and where each begins; a byte must follow every word."""
+    joined, at = stretches(raw, start, end + 1)
+    joined[at + end - start] = ord(" ")
+    return joined, at
+
+
+def text_groups(texts: list[bytes | None], up_to: int = 1 << 21) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``up_to`` bytes; a longer text has a list of its own, a null one is empty."""
+    held, size = [], 0
+    for text in texts:
+        text = text or b""
+        if held and size + len(text) > up_to:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def shingle_hashes(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``width`` words.
 
