@@ -17,6 +17,7 @@ counting, but every count is of one whole cycle and exact.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -76,22 +77,25 @@ def _active_phrases(texts: list[bytes], lang: np.ndarray, since: np.ndarray, tur
 
 
 def _count(shard: DataFrame, since: np.ndarray, turn: int, shards: int) -> DataFrame:
-    """How often each active phrase occurs in a shard."""
-    known = shard.sparkSession.sparkContext.broadcast(since)  # one byte for each slot and length
+    """A written table of how often each active phrase occurs in a shard."""
+    known, shape = shard.sparkSession.sparkContext.broadcast(zlib.compress(since, 1)), since.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(zlib.decompress(known.value), np.uint8).reshape(shape)
         for b in batches:
             langs, done = b.column("lang"), 0
             codes = span_hashes(*_ends(langs.cast(pa.binary()).to_pylist()))
             for texts in text_groups(b.column("text").cast(pa.binary()).to_pylist()):
-                for text, phrases, slot, number in _active_phrases(texts, codes[done:], known.value, turn, shards):
+                for text, phrases, slot, number in _active_phrases(texts, codes[done:], table, turn, shards):
                     yield pa.RecordBatch.from_arrays(
                         [langs.take(pa.array(text + done)), phrases, pa.array(slot), pa.array(number)],
                         ["lang", "phrase", "slot", "number"])
                 done += len(texts)
 
     counted = shard.select("lang", "text").mapInArrow(run, _COUNTED)
-    return counted.groupBy("lang", "phrase").agg(F.max("slot").alias("slot"), F.sum("number").alias("number"))
+    counted = stored(counted.groupBy("lang", "phrase").agg(F.max("slot").alias("slot"), F.sum("number").alias("number")))
+    known.destroy()
+    return counted
 
 
 def _ends(items: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +121,7 @@ def count_phrases(documents: DataFrame, *, min_count: int = 30, longest: int = 4
     since = np.zeros((longest - 1, slots), np.uint8)
     tables, turn, latest = [], 0, 0
     while turn < latest + shards:
-        tables.append(stored(_count(dealt.where(F.col("shard") == turn % shards), since, turn, shards)))
+        tables.append(_count(dealt.where(F.col("shard") == turn % shards), since, turn, shards))
         turn += 1
         frequent = tables[-1].where((F.col("number") * shards >= min_count) & (F.col("slot") <= since.size))
         for first, bits in frequent.groupBy(F.expr("bitmap_bucket_number(slot) - 1")).agg(
