@@ -104,7 +104,7 @@ def _ends(items: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join(items) + b"\n", np.uint8), np.concatenate(([0], end))[:len(items)], end
 
 
-def count_phrases(documents: DataFrame, *, min_count: int = 30, longest: int = 4, shards: int = 4,
+def count_phrases(documents: DataFrame, *, min_count: int = 30, longest: int = 4, shards: int = 2,
                   slots: int = 1 << 23) -> list[DataFrame]:
     """Counts of words and phrases by language: tables of lang, phrase, slot, number, one for each turn.
 
@@ -134,7 +134,7 @@ def count_phrases(documents: DataFrame, *, min_count: int = 30, longest: int = 4
 
 
 def find_collocations(documents: DataFrame, *, min_count: int = 30, top: int = 2000, longest: int = 4,
-                      shards: int = 4) -> DataFrame:
+                      shards: int = 2) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     Words are parted by spaces and tabs, with A-Z lower-cased; phrases do not reach
