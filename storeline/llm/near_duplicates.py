@@ -115,25 +115,26 @@ def _signed(documents: DataFrame, width: int, frequent: np.ndarray) -> DataFrame
 
 
 def _similar(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose shingle sets are similar, checked on the whole sets."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sets = [shingle_hashes(t, width).tobytes() for t in b.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+    """Those of the pairs (a, b) whose shingle sets are similar, checked on the whole sets.
 
+    The texts travel to the pairs, since they compress well and shingles do not.
+    """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for b in batches:
             keep = []
-            for x, y in zip(b.column("x").to_pylist(), b.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for i, text, other in zip(*(b.column(c).to_pylist() for c in ("a", "x", "y"))):
+                if x is None or (i, text) != last:
+                    last, x = (i, text), shingle_hashes(text, width)
+                y = shingle_hashes(other, width)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = id_set(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    sets = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(pack, "doc_id bigint, shingles binary"))
-    rows = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    rows = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a"))
     return stored(rows.select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
 
 
@@ -201,6 +202,13 @@ def _across(family: DataFrame, components: DataFrame) -> DataFrame:
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents are in different components."""
+    for side in ("a", "b"):
+        pairs = pairs.join(components.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return stored(pairs.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
+
+
 def _possible(pairs: DataFrame) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -234,7 +242,10 @@ def similar_documents(documents: DataFrame, *, width: int = 5, percent: int = 75
     heads = family.where("head = doc_id").select("head", F.col("n").alias("m"), F.col("sketch").alias("y"))
     first = stored(_possible(family.where("head <> doc_id").join(heads, "head").select(
         F.col("head").alias("a"), F.col("doc_id").alias("b"), "n", "m", F.col("sketch").alias("x"), "y")))
-    links = _similar(documents, first, width, percent)
+    # one head for each document first; then only heads that are still in another component
+    one = stored(first.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = _similar(documents, one, width, percent)
+    links = links.union(_similar(documents, _apart(first, connected_components(links)), width, percent))
     more = _similar(documents, _across(family, connected_components(links)), width, percent)
 
     equal = signed.where("digest is not null and doc_id is not null").select("doc_id", "digest")
