@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ from storeline.plans import reports
 from storeline.plans.changelog import APPLY_ORDER_UPDATES_SQL
 from storeline.session import work_dir
 from storeline.sinks import warehouse
-from storeline.sinks.files import write_dataset, write_zone_table
-from storeline.sources.zones import path_exists, read_dataset, read_zone
+from storeline.sinks.files import flatten_for_text, write_dataset, write_zone_table
+from storeline.sinks.staging import bucket_count, read_bucketed, write_bucketed
+from storeline.sources.zones import (has_manifest, list_datasets, make_current, path_exists, read_dataset, read_zone,
+                                     snapshot_folder)
 
 SUMMARY_SCHEMA = "table_name string, origin string, n_rows bigint, n_columns int"
 GOLD_INPUTS = ("retail_orders", "order_items", "customers", "products", "categories",
@@ -42,9 +45,10 @@ GOLD_INPUTS = ("retail_orders", "order_items", "customers", "products", "categor
 
 
 def plan_ingestion(relational, documents) -> dict[str, str]:
-    """Table name -> origin. A name in both sources is taken from the documents."""
-    plan = {name: "relational" for name in relational.list_tables()}
-    plan.update({name: "documents" for name in documents.list_collections()})
+    """Table name -> origin. A name in both sources is taken from the documents.
+    Either source may be None."""
+    plan = {name: "relational" for name in relational.list_tables()} if relational else {}
+    plan.update({name: "documents" for name in documents.list_collections()} if documents else {})
     return plan
 
 
@@ -53,6 +57,8 @@ def land_table(spark: SparkSession, df: DataFrame, landing: str, name: str,
     """Replace dataset ``name`` in the landing zone and return it as read back
     under the landed table's own schema (nested columns as JSON text)."""
     path = write_zone_table(df, landing, name, fmt)
+    if has_manifest(spark, landing):
+        make_current(spark, landing, {name: path})
     return read_dataset(spark, path, name, fmt, schema=df.schema)
 
 
@@ -61,16 +67,47 @@ def ingest_to_landing(spark: SparkSession, relational, documents, landing: str,
     """Land every source table; returns (table_name, origin, n_rows, n_columns).
 
     The plan, including which source wins a name clash, is fixed before the
-    first write. Row counts are read back from the landing zone.
+    first write. All tables become visible to readers of the zone at once, after
+    the last is written; if the ingestion stops before, readers go on finding
+    the tables of the one before. Row counts are read back from the landing zone.
     """
     plan = plan_ingestion(relational, documents)
     sources = {"relational": relational, "documents": documents}
+    snapshot = snapshot_folder(landing)
 
     def land(name: str) -> tuple[str, str, int, int]:
-        landed = land_table(spark, sources[plan[name]].read(name), landing, name, fmt)
+        df = sources[plan[name]].read(name)
+        landed = read_dataset(spark, write_zone_table(df, snapshot, name, fmt), name, fmt, schema=df.schema)
         return name, plan[name], landed.count(), len(landed.columns)
 
-    return spark.createDataFrame(_side_by_side(land, plan), SUMMARY_SCHEMA)
+    summary = _side_by_side(land, plan)
+    make_current(spark, landing, {name: f"{snapshot}/{name}" for name in plan})
+    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+def verify_landing(spark: SparkSession, source: Mapping[str, DataFrame], landing: str,
+                   fmt: str = "csv") -> DataFrame:
+    """Compare every source table with its landed copy: table_name, n_source, n_landed, n_missing, n_extra.
+
+    Rows match if all columns are equal, nulls and nested values included, and
+    each matches at most one other, so repeated rows must be landed as often.
+    A changed row is both missing and extra.
+    """
+    landed = list_datasets(spark, landing)
+    found = []
+    for name, df in source.items():
+        copy = read_dataset(spark, landed[name], name, fmt, schema=df.schema)
+        sides = flatten_for_text(df).withColumn("_side", F.lit(1)).unionByName(
+            flatten_for_text(copy).withColumn("_side", F.lit(-1)))
+        rows = sides.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+            F.count_if(F.col("_side") == 1).alias("_source"), F.count_if(F.col("_side") == -1).alias("_landed"))
+        found.append(rows.agg(
+            F.lit(name).alias("table_name"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in (
+                ("n_source", F.col("_source")), ("n_landed", F.col("_landed")),
+                ("n_missing", F.greatest(F.col("_source") - F.col("_landed"), F.lit(0))),
+                ("n_extra", F.greatest(F.col("_landed") - F.col("_source"), F.lit(0))))]))
+    return reduce(DataFrame.unionAll, found)
 
 
 def _markers(gold: str, run_id: str) -> str:
@@ -83,7 +120,7 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
     """Compute the reports from landing, publish them and write the gold zone.
 
     The landed tables are parsed once into typed staging copies. Each report is
-    computed once: it is published to the warehouse (staged, then replaced),
+    computed once: it is published to the warehouse (written, then shown),
     and the gold dataset is written from the published table. Reports do not
     depend on each other and are built side by side. A missing input table
     fails before anything is written.
@@ -119,17 +156,46 @@ def _side_by_side(job: Callable[[str], object], names: Iterable[str], at_once: i
         return list(pool.map(job, names))
 
 
+#: The column that the reports join each large table on.
+STAGED_BY = {"retail_orders": "order_id", "order_items": "order_item_order_id"}
+
+
+def stage_landed(spark: SparkSession, landing: str, folder: str, fmt: str = "csv") -> int:
+    """Write typed Parquet copies of the landed tables to ``folder``.
+
+    Orders and their lines are put in buckets of the order id, so the reports that
+    join them need no shuffle for it. Returns the number of buckets.
+    """
+    landed = read_zone(spark, landing, GOLD_INPUTS, fmt)
+    paths = list_datasets(spark, landing)
+    buckets = bucket_count(spark, *(paths[name] for name in STAGED_BY))
+
+    def stage(name: str) -> None:
+        if name in STAGED_BY:
+            write_bucketed(landed[name], f"{folder}/{name}", STAGED_BY[name], buckets)
+        else:
+            landed[name].write.parquet(f"{folder}/{name}")
+
+    _side_by_side(stage, GOLD_INPUTS)
+    return buckets
+
+
+def read_staged(spark: SparkSession, folder: str, buckets: int) -> dict[str, DataFrame]:
+    """The tables that ``stage_landed`` wrote."""
+    return {name: read_bucketed(spark, f"{folder}/{name}", schemas.TABLES[name], STAGED_BY[name], buckets)
+            if name in STAGED_BY else spark.read.parquet(f"{folder}/{name}") for name in GOLD_INPUTS}
+
+
 def _staged_inputs(spark: SparkSession, landing: str, fmt: str, run: str | None) -> dict[str, DataFrame]:
-    """Typed Parquet copies of the landed tables; those of a run are made once and reused."""
+    """Staged copies of the landed tables; those of a run are made once and reused."""
     if run and path_exists(spark, f"{run}/inputs"):
-        folder = spark.read.text(f"{run}/inputs").first()[0]
-        return {name: spark.read.parquet(f"{folder}/{name}") for name in GOLD_INPUTS}
-    landed = read_zone(spark, landing, GOLD_INPUTS, fmt)
-    folder = f"{run}/staged-{uuid.uuid4().hex}" if run else work_dir(spark, "staging")
-    _side_by_side(lambda name: landed[name].write.parquet(f"{folder}/{name}"), GOLD_INPUTS)
+        buckets, folder = spark.read.text(f"{run}/inputs").first()[0].split(" ", 1)
+        return read_staged(spark, folder, int(buckets))
+    folder = f"{run}/staged-{uuid.uuid4().hex}" if run else f"{work_dir(spark, 'staging')}/inputs"
+    buckets = stage_landed(spark, landing, folder, fmt)
     if run:
-        _mark(spark, f"{run}/inputs", folder)
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in GOLD_INPUTS}
+        _mark(spark, f"{run}/inputs", f"{buckets} {folder}")
+    return read_staged(spark, folder, buckets)
 
 
 def _mark(spark: SparkSession, path: str, note: str) -> None:

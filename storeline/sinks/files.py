@@ -74,8 +74,3 @@ def write_zone_table(df: DataFrame, zone: str, name: str, fmt: str = "csv") -> s
     path = dataset_path(zone, name)
     write_dataset(df, path, fmt=fmt, mode="overwrite")
     return path
-
-
-def write_zone(tables: Mapping[str, DataFrame], zone: str, fmt: str = "csv") -> dict[str, str]:
-    """Write a table set under one zone, one write job per table."""
-    return {name: write_zone_table(df, zone, name, fmt) for name, df in tables.items()}

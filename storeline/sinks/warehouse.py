@@ -1,14 +1,16 @@
 """Publishing tables to the warehouse: the Spark catalog (a database of
 tables), which on a cluster is backed by the shared metastore and storage.
 
-Replacing a table is staged: the new rows are first written in full to a
-staging folder under the shared checkpoint folder, which computes and
-validates every row, and only then is the destination replaced from the
-staged copy. Bad input therefore fails before the destination is touched.
+A table is replaced by pointer: the new rows are written in full to a folder of
+their own beside the table's, and then one change in the catalog makes the table
+show that folder. A job that stops before the change leaves the old rows as they
+were, and no reader ever finds an empty or half-filled table. Old folders stay for
+queries that still read them; expire them by the storage's own rule.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +41,43 @@ def stage_rows(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, database: str, name: str) -> str:
-    """Create or replace ``database.name`` with ``df``'s rows and columns."""
-    ensure_database(spark, database)
-    staged = stage_rows(spark, conform_for_warehouse(df), name)
+def _new_folder(spark: SparkSession, database: str, name: str) -> str:
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _point_to(spark: SparkSession, database: str, name: str, folder: str, schema: T.StructType) -> None:
+    """Let ``database.name`` show the Parquet files in ``folder``.
+
+    While the columns stay the same this is one catalog change. Other columns
+    need another table, which takes over the name.
+    """
     target = qualified(database, name)
-    staged.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return target
+    columns = [(f.name, f.dataType) for f in schema.fields]
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=schema)
+    elif _is_plain_parquet(spark, target) and [(f.name, f.dataType) for f in spark.table(target).schema.fields] == columns:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+    else:
+        successor = f"{name}_{uuid.uuid4().hex}"
+        spark.catalog.createTable(f"{database}.{successor}", path=folder, source="parquet", schema=schema)
+        spark.sql(f"DROP TABLE {target}")
+        spark.sql(f"ALTER TABLE {qualified(database, successor)} RENAME TO {target}")
+
+
+def _is_plain_parquet(spark: SparkSession, target: str) -> bool:
+    """Whether a table is Parquet without partitions or buckets, so that its files are all there is to it."""
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()}
+    return about.get("Provider", "").lower() == "parquet" and "# Partition Information" not in about and "Num Buckets" not in about
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> list[str]:
-    """Replace one warehouse table per entry, each under its own name."""
-    return [replace_table(spark, df, database, name) for name, df in tables.items()]
+def replace_table(spark: SparkSession, df: DataFrame, database: str, name: str) -> str:
+    """Create or replace ``database.name`` with ``df``'s rows and columns."""
+    ensure_database(spark, database)
+    folder = _new_folder(spark, database, name)
+    rows = conform_for_warehouse(df)
+    rows.write.parquet(folder)
+    _point_to(spark, database, name, folder, rows.schema)
+    return qualified(database, name)
 
 
 def publish_with_connector(spark: SparkSession, tables: Mapping[str, DataFrame], dataset: str, fmt: str,
@@ -86,14 +113,19 @@ def load_csv_into_table(spark: SparkSession, uri: str, database: str, name: str)
     """Replace the rows of an existing table from CSV, fields matched by position.
 
     The table's own schema types the fields and the header line is skipped.
-    Every row is parsed and written to staging first; a value that does not
-    convert, or a missing table, raises and leaves the table as it was.
+    Every row is parsed and written before the table changes; a value that does
+    not convert, or a missing table, raises and leaves the table as it was. Rows of a
+    partitioned table, or one that isn't Parquet, are copied into it at the end.
     """
     target = qualified(database, name)
     schema: T.StructType = spark.table(target).schema
     parsed = read_csv_positional(spark, uri, schema)
-    staged = stage_rows(spark, parsed, name)
-    staged.write.insertInto(target, overwrite=True)
+    if _is_plain_parquet(spark, target):
+        folder = _new_folder(spark, database, name)
+        parsed.write.parquet(folder)
+        _point_to(spark, database, name, folder, schema)
+    else:
+        stage_rows(spark, parsed, name).write.insertInto(target, overwrite=True)
     return spark.table(target)
 
 

@@ -7,6 +7,10 @@ fraction (``3.5``; ``3.0`` is accepted), fails the read instead of turning
 into a null. Null tokens are a parameter: the exact mode (only an empty
 unquoted field is null) reads this package's own CSV back unchanged, and
 ``PANDAS_NULL_TOKENS`` reads files written by pandas-style tools.
+
+A quoted field may hold line feeds, so a CSV file can't be cut at just any line and
+one task must read it whole. Most large files hold no such field. A quick scan of the
+lines finds out, and then a large file is read by many tasks.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ CSV_READ_OPTIONS = {
 
 EXACT = ()
 
+#: Files of at least this size are scanned for quoted line feeds; smaller ones are one task's work anyhow.
+LARGE_FILE = 128 << 20
+
 
 def _finer_than(text: Column, scale: int) -> Column:
     """Whether a number has a non-zero digit beyond ``scale`` decimal places, which a cast would round away."""
@@ -82,20 +89,38 @@ def type_text_columns(df: DataFrame, schema: T.StructType,
     return df.select(*cols)
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every CSV record is on a line of its own.
+
+    A record that goes on in the next line leaves a quote open, so its first line
+    has an odd number of quotes. Lone carriage returns and lines of nothing but
+    white space are also left to the reader of whole files.
+    """
+    line = F.col("value")
+    n_quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    odd = (n_quotes % 2 == 1) | line.rlike(r"\r(?!\z)") | line.rlike(r"\A[\x00-\x20]+\z") & (line != "\r")
+    return spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
+def _multiline(spark: SparkSession, path: str, large_file: int) -> str:
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    return "false" if largest >= large_file and lines_are_records(spark, path) else "true"
+
+
+def read_csv_text(spark: SparkSession, path: str, large_file: int = LARGE_FILE) -> DataFrame:
     """All columns as strings, named by the header."""
-    opts = dict(CSV_READ_OPTIONS, multiLine="true" if multiline else "false")
+    opts = dict(CSV_READ_OPTIONS, multiLine=_multiline(spark, path, large_file))
     return spark.read.options(**opts).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   null_tokens: Sequence[str] = EXACT, multiline: bool = True) -> DataFrame:
+                   null_tokens: Sequence[str] = EXACT, large_file: int = LARGE_FILE) -> DataFrame:
     """Read a CSV dataset (a file or a folder of part files) under ``schema``.
 
     Without a schema the columns stay text. Timestamps are read from
     ``yyyy-MM-dd HH:mm:ss[.ffffff]`` or ISO text.
     """
-    text = read_csv_text(spark, path, multiline)
+    text = read_csv_text(spark, path, large_file)
     if schema is None:
         if null_tokens:
             return text.select(*[null_tokens_to_null(F.col(f"`{c}`"), tuple(null_tokens)).alias(c)
@@ -105,12 +130,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
-                        multiline: bool = True) -> DataFrame:
+                        large_file: int = LARGE_FILE) -> DataFrame:
     """Read CSV mapping fields to ``schema`` by position, skipping the header line.
 
     Parsing is strict: a field that does not convert fails the read.
     """
-    opts = dict(CSV_READ_OPTIONS, multiLine="true" if multiline else "false",
+    opts = dict(CSV_READ_OPTIONS, multiLine=_multiline(spark, path, large_file),
                 enforceSchema="true", timestampNTZFormat=TIMESTAMP_TEXT)
     return spark.read.options(**opts).schema(schema).csv(path)
 

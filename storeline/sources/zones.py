@@ -6,13 +6,22 @@ path segment. Entries starting with ``_`` or ``.`` are bookkeeping (commit
 markers, staging) and are skipped. A zone is a folder, so ``landing/shop``
 never picks up a sibling such as ``landing/shop2``.
 
+A set of tables can be replaced at once. Its datasets are written to a folder of
+their own under ``_snapshots``, which no reader looks into, and then one manifest
+under ``_manifests`` names the place of every dataset. Readers follow the newest
+manifest, so they see all the new tables or none. A manifest takes over the places
+of datasets that it doesn't replace. Old snapshots stay for jobs that still read
+them; expire them by the storage's own rule.
+
 Listing uses the Hadoop FileSystem API, so the same code reads local
 folders, HDFS and object stores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,17 +41,58 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
-def list_datasets(spark: SparkSession, zone: str) -> dict[str, str]:
-    """Table name -> dataset path for every visible direct child of ``zone``."""
-    fs, path = _fs_and_path(spark, zone.rstrip("/"))
+def _children(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name -> path of everything in a folder; nothing if there is no such folder."""
+    fs, path = _fs_and_path(spark, folder)
     if not fs.exists(path):
+        return {}
+    found = (status.getPath() for status in fs.listStatus(path))
+    return {entry.getName(): entry.toString() for entry in found}
+
+
+def _manifest(spark: SparkSession, zone: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest manifest (0 without one) and dataset name -> path within the zone."""
+    written = {int(n): path for n, path in _children(spark, f"{zone}/_manifests").items() if n.isdigit()}
+    if not written:
+        return 0, {}
+    newest = max(written)
+    return newest, json.loads(spark.read.text(written[newest], wholetext=True).first()[0])
+
+
+def snapshot_folder(zone: str) -> str:
+    """A new folder for datasets that readers of the zone don't see yet."""
+    return f"{zone.rstrip('/')}/_snapshots/{uuid.uuid4().hex}"
+
+
+def make_current(spark: SparkSession, zone: str, datasets: Mapping[str, str]) -> None:
+    """Show datasets (name -> path within the zone) to readers, all at once.
+
+    If another manifest was written meanwhile this fails, and that one stands.
+    """
+    zone = zone.rstrip("/")
+    number, current = _manifest(spark, zone)
+    places = {name: path.removeprefix(f"{zone}/") for name, path in datasets.items()}
+    fs, draft = _fs_and_path(spark, f"{zone}/_manifests/.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(json.dumps({**current, **places}).encode())
+    out.close()
+    _, final = _fs_and_path(spark, f"{zone}/_manifests/{number + 1:012d}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another job has changed {zone} at the same time")
+
+
+def has_manifest(spark: SparkSession, zone: str) -> bool:
+    return path_exists(spark, f"{zone.rstrip('/')}/_manifests")
+
+
+def list_datasets(spark: SparkSession, zone: str) -> dict[str, str]:
+    """Table name -> dataset path for every dataset of ``zone``: those of its newest
+    manifest, and visible direct children that no manifest names."""
+    zone = zone.rstrip("/")
+    if not path_exists(spark, zone):
         raise FileNotFoundError(f"zone {zone} does not exist")
-    found = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        found[name] = status.getPath().toString()
+    found = {name: path for name, path in _children(spark, zone).items() if not name.startswith(("_", "."))}
+    found |= {name: f"{zone}/{place}" for name, place in _manifest(spark, zone)[1].items()}
     return dict(sorted(found.items()))
 
 

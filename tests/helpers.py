@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 from pathlib import Path
 
@@ -66,3 +68,10 @@ def assert_same(got: list[tuple], expected: list[tuple]) -> None:
         missing = [r for r in expected if r not in got][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"unexpected {extra}; missing {missing}")
+
+
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

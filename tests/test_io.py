@@ -19,7 +19,7 @@ from storeline.functions.columns import PANDAS_NULL_TOKENS
 from storeline.sinks import warehouse
 from storeline.sinks.files import write_dataset, write_zone_table
 from storeline.sources.documents import JsonCollections
-from storeline.sources.files import read_csv_table, read_text_objects
+from storeline.sources.files import read_csv_positional, read_csv_table, read_text_objects
 from storeline.sources.relational import CatalogDatabase, JdbcDatabase
 from storeline.sources.zones import list_datasets, read_zone, scan_zone
 
@@ -189,3 +189,39 @@ def test_csv_numbers_finer_than_their_type_fail(spark, scratch_dir):
         else:
             with pytest.raises(Exception, match="bad value"):
                 read_csv_table(spark, path, schema).collect()
+
+
+def test_large_csv_files_are_read_in_parts_unless_a_field_spans_lines(spark, scratch_dir):
+    rows = [(i, v) for i in range(3000) for v in ("plain", 'say "hi", you', "", None, " padded ", "é😀")]
+    odd = {"plain": [], "feed": [(-1, "two\nlines")], "return": [(-1, "a\rb")], "quotes": [(-1, '"\n"'), (-2, '"')]}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, more in odd.items():
+            df = spark.createDataFrame(rows + more, "id bigint, s string").coalesce(1)
+            write_dataset(df, f"{scratch_dir}/{name}", fmt="csv")
+            back = read_csv_table(spark, f"{scratch_dir}/{name}", df.schema, large_file=20_000)
+            assert (back.rdd.getNumPartitions() > 3) == (name == "plain")
+            assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+            by_place = read_csv_positional(spark, f"{scratch_dir}/{name}", df.schema, large_file=20_000)
+            assert by_place.count() == len(rows + more)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_stopped_replace_leaves_the_old_rows(spark, monkeypatch):
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    target = warehouse.replace_table(spark, spark.range(9), db, "t")
+    failing = spark.range(50).selectExpr("if(id = 40, raise_error('lost'), id) AS id")
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_table(spark, failing, db, "t")
+    assert spark.table(target).count() == 9
+    with monkeypatch.context() as stop:
+        stop.setattr(warehouse, "_point_to", lambda *_: 1 / 0)  # all new rows are written by then
+        with pytest.raises(ZeroDivisionError):
+            warehouse.replace_table(spark, spark.range(4), db, "t")
+    assert spark.table(target).count() == 9
+    warehouse.replace_table(spark, spark.table(target).where("id < 5"), db, "t")  # from its own rows
+    assert spark.table(target).count() == 5
+    warehouse.replace_table(spark, spark.range(2).selectExpr("id", "'x' AS added"), db, "t")
+    assert spark.table(target).columns == ["id", "added"] and spark.table(target).count() == 2

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from helpers import assert_same, duck, rows, sql_rows
+from helpers import assert_same, duck, plan_text, rows, sql_rows
 from storeline import schemas
 from storeline.plans import pipelines, reports
 from storeline.sources.relational import CatalogDatabase
 from storeline.sources.documents import JsonCollections
 from storeline.sources.tables import read_table, read_tables
-from storeline.sources.zones import list_datasets
+from storeline.sources.zones import list_datasets, read_zone
 
 
 def _landing(spark, root, zone):
@@ -142,3 +142,70 @@ def test_export_replaces_previous_export(spark, scratch_dir):
 def test_declared_report_schemas(spark):
     assert [f.name for f in schemas.ORDERS.fields] == ["order_id", "order_date", "order_customer_id",
                                                         "order_status"]
+
+
+class Breaking:
+    """A made-up database with one table that can't be read to its end."""
+
+    def __init__(self, tables, bad=None):
+        self.tables, self.bad = tables, bad
+
+    def list_tables(self):
+        return sorted(self.tables)
+
+    def read(self, name):
+        df = self.tables[name]
+        return df.select(F.expr("raise_error('connection lost')").cast("bigint").alias("id")) if name == self.bad else df
+
+
+def test_readers_see_one_ingestion_at_a_time(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    first = {n: spark.range(3).withColumn("of", F.lit("first")) for n in ("a", "b", "c", "gone")}
+    later = {n: spark.range(5).withColumn("of", F.lit("later")) for n in ("a", "b", "c", "new")}
+
+    def found():
+        return {n: {r["of"] for r in df.collect()} for n, df in read_zone(spark, landing).items()}
+
+    pipelines.ingest_to_landing(spark, Breaking(first), None, landing)
+    before = found()
+    assert before == {n: {"first"} for n in first}
+    with pytest.raises(Exception, match="connection lost"):
+        pipelines.ingest_to_landing(spark, Breaking(later, bad="c"), None, landing)
+    assert found() == before
+    pipelines.ingest_to_landing(spark, Breaking(later), None, landing)
+    assert found() == {n: {"later"} for n in later} | {"gone": {"first"}}
+    pipelines.land_table(spark, spark.range(1).withColumn("of", F.lit("single")), landing, "a")
+    assert found()["a"] == {"single"}
+
+
+def test_verification_counts_missing_and_extra_rows(spark, scratch_dir):
+    rows_a = [(1, "x", [1]), (1, "x", [1]), (2, None, None), (None, "y", []), (4, "é", [None])]
+    rows_b = [(1, "x", [1]), (2, "", None), (None, "y", []), (4, "é", [None]), (4, "é", [None])]
+    schema = "id bigint, s string, list array<int>"
+    for name, found in (("a", rows_b), ("same", rows_a), ("empty", [])):
+        pipelines.land_table(spark, spark.createDataFrame(found, schema), scratch_dir, name, "parquet")
+    source = {"a": spark.createDataFrame(rows_a, schema), "same": spark.createDataFrame(rows_a, schema),
+              "empty": spark.createDataFrame([], schema)}
+    got = pipelines.verify_landing(spark, source, scratch_dir, "parquet").collect()
+    assert [tuple(r) for r in got] == [("a", 5, 5, 2, 2), ("same", 5, 5, 0, 0), ("empty", 0, 0, 0, 0)]
+
+
+def test_staged_orders_meet_their_lines_without_a_shuffle(spark, scratch_dir):
+    root = str(data_root() / "sf0.01")
+    _landing(spark, root, f"{scratch_dir}/landing")
+    pipelines.stage_landed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/staged")
+    buckets = pipelines.stage_landed(spark, f"{scratch_dir}/landing", f"{scratch_dir}/again")
+    staged = pipelines.read_staged(spark, f"{scratch_dir}/again", buckets)
+    direct = read_tables(spark, root, pipelines.GOLD_INPUTS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("avg_earning_per_weekday", "best_category_per_department", "favorite_department_per_customer"):
+            report = reports.compute_report(name, staged)
+            plan = plan_text(report)
+            assert "SortMergeJoin" in plan
+            assert "hashpartitioning(order_id" not in plan and "hashpartitioning(order_item_order_id" not in plan
+            assert "hashpartitioning(order_id" in plan_text(reports.compute_report(name, direct))
+            assert_same(rows(report), rows(reports.compute_report(name, direct)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 import pytest
 
 from conftest import data_root
+from helpers import plan_text
 from storeline.plans import jobs
 
 REPORTS = ["avg_earning_per_weekday", "best_category_per_department", "pending_ordersxcustomers",
            "favorite_department_per_customer", "full_orders"]
 
 
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_python_or_cartesian_operators(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, str(data_root() / "sf0.01")))
