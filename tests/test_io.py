@@ -11,6 +11,7 @@ import uuid
 
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import types as T
 
@@ -20,7 +21,7 @@ from storeline.sinks import warehouse
 from storeline.sinks.files import write_dataset, write_zone_table
 from storeline.sources.documents import JsonCollections
 from storeline.sources.files import read_csv_positional, read_csv_table, read_text_objects
-from storeline.sources.relational import CatalogDatabase, JdbcDatabase
+from storeline.sources.relational import CatalogDatabase, JdbcDatabase, text_slices
 from storeline.sources.zones import list_datasets, read_zone, scan_zone
 
 AWKWARD = ["a,b", 'say "hi"', "two\nlines", "back\\slash", "  padded  ", "Peña", "Peña", "",
@@ -225,3 +226,42 @@ def test_a_stopped_replace_leaves_the_old_rows(spark, monkeypatch):
     assert spark.table(target).count() == 5
     warehouse.replace_table(spark, spark.range(2).selectExpr("id", "'x' AS added"), db, "t")
     assert spark.table(target).columns == ["id", "added"] and spark.table(target).count() == 2
+
+
+class SqlShop(JdbcDatabase):
+    """Answers the catalog and boundary queries from DuckDB, which shares PostgreSQL's information schema."""
+
+    def __init__(self, con, **named):
+        super().__init__(None, "jdbc:postgresql://made-up/shop", "main", num_partitions=5, **named)
+        self.con = con
+
+    def list_tables(self):
+        self._names = {r[0].lower(): r[0] for r in self.con.sql("SELECT table_name FROM information_schema.tables").fetchall()}
+        return sorted(self._names)
+
+    def _query(self, sql):
+        return self.con.sql(sql).fetchall()
+
+
+def test_jdbc_slices_come_from_the_primary_key():
+    con = duckdb.connect()
+    con.sql("""CREATE TABLE "Orders" (note varchar, order_id bigint PRIMARY KEY)""")
+    con.sql("""INSERT INTO "Orders" SELECT 'n', range * 3 FROM range(100)""")
+    con.sql("CREATE TABLE codes (code varchar, part int, PRIMARY KEY (code, part))")
+    con.sql("INSERT INTO codes SELECT 'it''s ' || chr(97 + (range % 20)::int), range FROM range(500)")
+    con.sql("CREATE TABLE labels AS SELECT if(range % 4 = 0, NULL, if(range % 4 = 1, 'hot', 'l' || range)) AS label FROM range(400)")
+    shop = SqlShop(con, partition_columns={"labels": "label"})
+    shop.list_tables()
+    assert shop.slices("orders") == {"partitionColumn": "order_id", "lowerBound": "0", "upperBound": "297", "numPartitions": "5"}
+    for table, n in (("codes", 500), ("labels", 400)):
+        slices = shop.slices(table)
+        sizes = [con.sql(f"SELECT count(*) FROM {table} WHERE {s}").fetchall()[0][0] for s in slices]
+        assert len(slices) >= 4 and sum(sizes) == n and max(sizes) < n / 2
+        assert con.sql(f"SELECT count(*) FROM {table} WHERE {' OR '.join(f'({s})' for s in slices)}").fetchall()[0][0] == n
+    con.sql("CREATE TABLE keyless (a int)")
+    assert SqlShop(con).slices("keyless") == {}
+
+
+def test_text_slices_quote_their_bounds():
+    assert text_slices("`k`", [], True) == ["1 = 1"]
+    assert text_slices("`k`", ["a\\'b", "a\\'b"], True) == ["`k` < 'a\\\\''b' OR `k` IS NULL", "`k` >= 'a\\\\''b'"]
