@@ -15,7 +15,7 @@ from storeline.ml import reviews as ml_reviews
 from storeline.operators import itemsets, sketches
 from storeline.operators.grouping import sum_or_zero
 from storeline.operators.model import completed_lines
-from storeline.plans import changelog, customers, exports, pipelines, quality, reports, reviews, sales
+from storeline.plans import changelog, customers, exports, payments, pipelines, quality, reports, reviews, sales
 from storeline.session import work_dir
 from storeline.sinks.files import write_dataset
 from storeline.sources.tables import read_tables
@@ -374,6 +374,17 @@ def verify_review_purchases(spark: SparkSession, root: str) -> DataFrame:
     return reviews.verify_purchases(*_read(spark, root, "product_reviews", "retail_orders", "order_items"))
 
 
+def reconcile_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Completed orders that were not paid exactly; payments without a known order are written to a table of their own."""
+    orders, items, paid = _read(spark, root, "retail_orders", "order_items", "order_payments")
+    write_dataset(payments.payments_without_order(orders, paid), f"{out or work_dir(spark, 'export')}/payments_without_order")
+    return payments.reconcile_payments(orders, items, paid)
+
+
+def revenue_by_visit_channel(spark: SparkSession, root: str) -> DataFrame:
+    return payments.revenue_by_visit_channel(*_read(spark, root, "retail_orders", "order_items", "site_visits"))
+
+
 # --- learning tasks -------------------------------------------------------
 
 def review_rating_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -104,6 +104,17 @@ TABLES: dict[str, T.StructType] = {
     "product_reviews": PRODUCT_REVIEWS,
 }
 
+# What the payment provider and the web shop export: not tables of the shop database.
+EXPORTS: dict[str, T.StructType] = {
+    "order_payments": _fields(
+        ("payment_id", T.LongType()), ("order_id", T.LongType()), ("card_id", T.LongType()),
+        ("card_country", T.StringType()), ("buyer_country", T.StringType()), ("amount", MONEY),
+        ("outcome", T.StringType()), ("paid_at", T.TimestampNTZType())),
+    "site_visits": _fields(
+        ("visit_id", T.LongType()), ("customer_id", T.LongType()), ("channel", T.StringType()),
+        ("pages", T.LongType()), ("started_at", T.TimestampNTZType())),
+}
+
 # The relational tables of the shop database and its document collections.
 RELATIONAL_TABLES = ("departments", "categories", "products", "customers",
                      "retail_orders", "order_items")

@@ -30,7 +30,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table, conformed to its declared schema when it has one."""
     df = spark.read.parquet(table_path(root, name))
-    schema = schemas.TABLES.get(name)
+    schema = schemas.TABLES.get(name) or schemas.EXPORTS.get(name)
     return schemas.conform(df, schema) if schema is not None else df
 
 

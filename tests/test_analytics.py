@@ -7,7 +7,7 @@ import pytest
 from conftest import data_root
 from helpers import assert_same, duck, rows, sql_rows
 from storeline.operators import itemsets
-from storeline.plans import changelog, customers, jobs, quality, reviews, sales
+from storeline.plans import changelog, customers, jobs, payments, quality, reviews, sales
 
 CASES = [
     ("revenue_by_department_day", sales.REVENUE_BY_DEPARTMENT_DAY_SQL),
@@ -46,6 +46,8 @@ CASES = [
     ("column_profile", quality.COLUMN_PROFILE_SQL),
     ("basket_size_distribution", sales.BASKET_SIZE_DISTRIBUTION_SQL),
     ("fulfilment_time_by_month", changelog.FULFILMENT_TIME_BY_MONTH_SQL),
+    ("reconcile_payments", payments.RECONCILE_PAYMENTS_SQL),
+    ("revenue_by_visit_channel", payments.REVENUE_BY_VISIT_CHANNEL_SQL),
 ]
 
 
@@ -55,3 +57,10 @@ def test_query_matches_sql(spark, folder, name, sql):
     root = data_root() / folder
     got = rows(getattr(jobs, name)(spark, str(root)))
     assert_same(got, sql_rows(duck(root), sql))
+
+
+def test_payments_without_an_order_are_kept(spark, scratch_dir):
+    root = data_root() / "sf0.001"
+    jobs.reconcile_payments(spark, str(root), out=scratch_dir)
+    assert_same(rows(spark.read.parquet(f"{scratch_dir}/payments_without_order")), sql_rows(duck(root), """
+        SELECT * FROM order_payments p WHERE NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_id = p.order_id)"""))
