@@ -139,6 +139,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, *, k: int = 10, f
     A query's own id is no candidate. Queries with fewer than k others get all
     of them; without vectors the result is empty.
     """
+    if vectors.isEmpty():
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     pages, routes, reach = build_tree(vectors, fanout=fanout)
     ends = pages.groupBy("node").agg(F.max("far")).collect()  # ``fanout`` rows at most
     radius = np.full(len(routes), -np.inf)

@@ -79,6 +79,11 @@ def test_top_inner_products_equal_brute_force(spark):
     assert {tuple(r) for r in got} == wanted
 
 
+def test_no_vectors_give_an_empty_result(spark):
+    vectors = vector_search.quantised(spark.createDataFrame([(1, None)], "vec_id bigint, embedding array<float>"))
+    assert vector_search.top_inner_products(vectors, vectors).collect() == []
+
+
 def test_mix_meets_its_budget_and_repeat_limit(spark):
     rows = [(i, "a b c d", "big" if i < 900 else None if i < 950 else "small") for i in range(1000)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
