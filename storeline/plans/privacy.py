@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import ntz
-from storeline.sinks.files import write_zone_table
+from storeline.sinks.files import write_dataset
 from storeline.sinks.warehouse import stage_rows
-from storeline.sources.zones import read_zone
+from storeline.sources.zones import list_datasets, read_zone
 
 
 def erase_inactive_customers(spark: SparkSession, landing: str, cutoff: dt.datetime,
@@ -19,8 +19,9 @@ def erase_inactive_customers(spark: SparkSession, landing: str, cutoff: dt.datet
 
     Of an inactive customer only the id stays in the landed customers, and the
     landed reviews no longer name them. Orders are left alone. Both tables are
-    written in full to staging before either is replaced, and a rerun changes
-    nothing. Returns the landed customers with an ``erased`` mark.
+    written in full to staging before either is replaced where readers find it, and a
+    rerun changes nothing. Snapshots of earlier ingestions still hold the data until
+    the storage expires them. Returns the landed customers with an ``erased`` mark.
     """
     tables = read_zone(spark, landing, ("customers", "retail_orders", "product_reviews"), fmt)
     customers, orders, reviews = tables["customers"], tables["retail_orders"], tables["product_reviews"]
@@ -35,8 +36,9 @@ def erase_inactive_customers(spark: SparkSession, landing: str, cutoff: dt.datet
     anonymous = stage_rows(spark, reviews.join(gone, F.col("customer_id") == F.col("_gone"), "left").select(*[
         F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == "customer_id" else F.col(c)
         for c in reviews.columns]), "product_reviews")
-    write_zone_table(anonymous, landing, "product_reviews", fmt)
-    write_zone_table(kept.drop("erased"), landing, "customers", fmt)
+    places = list_datasets(spark, landing)
+    write_dataset(anonymous, places["product_reviews"], fmt)
+    write_dataset(kept.drop("erased"), places["customers"], fmt)
     return kept
 
 

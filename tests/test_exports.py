@@ -14,8 +14,8 @@ from storeline.plans import changelog, exports, jobs, pipelines, privacy, review
 from storeline.sinks.files import write_zone_table
 from storeline.sinks.warehouse import publish_with_connector
 from storeline.sources.documents import JsonCollections, scan_document_database
-from storeline.sources.tables import read_table
-from storeline.sources.zones import read_dataset
+from storeline.sources.tables import read_table, read_tables
+from storeline.sources.zones import make_current, read_dataset, read_zone, snapshot_folder
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -109,3 +109,15 @@ def test_rare_fields_of_a_document_database_are_found(spark, scratch_dir):
         .write.json(f"{scratch_dir}/things")
     got = rows(scan_document_database(JsonCollections(spark, scratch_dir)))
     assert got == [("things", "id", 1000, 1000), ("things", "none", 1000, 1000), ("things", "rare", 1000, 1)]
+
+
+def test_erasure_reaches_the_tables_of_the_last_ingestion(spark, scratch_dir):
+    names = ("customers", "retail_orders", "product_reviews")
+    snapshot = snapshot_folder(scratch_dir)
+    for name, df in read_tables(spark, str(data_root() / "sf0.001"), names).items():
+        write_zone_table(df, snapshot, name, "parquet")
+    make_current(spark, scratch_dir, {name: f"{snapshot}/{name}" for name in names})
+    gone = privacy.erase_inactive_customers(spark, scratch_dir, dt.datetime(2024, 1, 1)).where("erased")
+    customers = read_zone(spark, scratch_dir, ["customers"], "parquet")["customers"]
+    assert gone.count() > 0
+    assert customers.join(gone.select("customer_id"), "customer_id").where("customer_lname IS NOT NULL").count() == 0
