@@ -10,48 +10,70 @@ how much two texts have in common.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.llm.tables import stored
+
 SUBSETS = 16
-_SLOT_BITS = 15
+_SUBSET_BITS = 15  # the bits of a term's hash above these deal it into a subset
+_IN_SLOT = 8  # lexicon terms that meet in a slot on average
 _HEX = 4  # hex digits kept of a subset's hash
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Known terms as text: ``slots`` stretches of ``width`` bytes, each listing the upper halves of its terms' hashes."""
+
+    table: bytes
+    slots: int
+    width: int
+
+    def holds(self, term: Column) -> Column:
+        stretch = F.substring(F.lit(self.table), (_slot(term, self.slots) * self.width + 1).cast("int"), F.lit(self.width))
+        return F.contains(stretch.cast("string"), _upper_half(term))
+
+
 def _terms(text: Column) -> Column:
     """Hashes of the text's lower-case words."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _slot(term: Column) -> Column:
-    return term.bitwiseAND(F.lit((1 << _SLOT_BITS) - 1))
+def _slot(term: Column, slots: int) -> Column:
+    return term.bitwiseAND(F.lit(slots - 1))
 
 
 def _upper_half(term: Column) -> Column:
     return F.left(F.lpad(F.hex(term), 16, "0"), F.lit(8))
 
 
-def build_lexicon(documents: DataFrame, *, min_share: float = 0.001, max_share: float = 0.15) -> bytes:
-    """Terms found in between ``min_share`` and ``max_share`` of all texts, as a lookup table.
+def build_lexicon(documents: DataFrame, *, min_share: float = 0.001, max_share: float = 0.15) -> Lexicon:
+    """All terms found in between ``min_share`` and ``max_share`` of the texts, as a lookup table.
 
-    The table has 2^15 slots of 4 bytes. A slot holds the upper half of its
-    term's hash, the larger one if two terms meet there, so membership is one look-up and the
-    size is fixed however large the corpus grows.
+    There are at most as many as an average text has terms, divided by
+    ``min_share``, however large the corpus grows. The table takes about 13 bytes
+    for each and finds a term by one look-up.
     """
     spark = documents.sparkSession
     n = documents.count()
     counts = (documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-              .groupBy("term").count()
-              .where(F.col("count").between(max(2, min_share * n), max(2, max_share * n))))
-    used = counts.groupBy(_slot(F.col("term")).alias("id")).agg(F.max("term").alias("term"))
-    table = (spark.range(1 << _SLOT_BITS).join(used, "id", "left")
-             .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("term", F.lit(0)).alias("term")))).alias("t"))
-             .select(F.array_join(F.transform("t.term", _upper_half), "")))
-    return bytes.fromhex(table.first()[0])
-
-
-def with_fingerprint(rows: DataFrame, text: str, name: str, lexicon: bytes) -> DataFrame:
+              .groupBy("term").count())
+    terms = stored(counts.where(F.col("count").between(max(2, min_share * n), max(2, max_share * n))).select("term"))
+    slots = 1 << max(0, terms.count() // _IN_SLOT).bit_length()
+    filled = terms.groupBy(_slot(F.col("term"), slots).alias("id")).agg(
+        F.array_join(F.sort_array(F.collect_list(_upper_half(F.col("term")))), ",").alias("known"))
+    filled = stored(filled)
+    width = filled.agg(F.max(F.length("known"))).first()[0] or 1
+    table = (spark.range(slots).join(filled, "id", "left")
+             .agg(F.sort_array(F.collect_list(F.struct("id", F.rpad(F.coalesce("known", F.lit("")), width, " ").alias("known")))).alias("t"))
+             .select(F.array_join("t.known", "")))
+    return Lexicon(table.first()[0].encode(), slots, width)
+
+
+def with_fingerprint(rows: DataFrame, text: str, name: str, lexicon: Lexicon) -> DataFrame:
     """Add the fingerprint of a text column: comma-separated hashes, one for each filled subset of the lexicon.
 
     A text with m lexicon terms has level ceil(log2(m)), at least 4. At level g
@@ -60,17 +82,15 @@ def with_fingerprint(rows: DataFrame, text: str, name: str, lexicon: bytes) -> D
     of different length be compared; a hash begins with its level and subset. A
     text without any lexicon term is represented by the digest of all its terms.
     """
-    table = F.lit(lexicon)
-    known = F.array_distinct(F.filter(_terms(F.col(text)), lambda t: F.hex(
-        F.substring(table, (_slot(t) * 4 + 1).cast("int"), F.lit(4))) == _upper_half(t)))
+    known = F.array_distinct(F.filter(_terms(F.col(text)), lexicon.holds))
     rows = rows.withColumn("_known", known)
     rows = rows.withColumn("_level", F.greatest(F.lit(4), F.ceil(F.log2(F.size("_known").cast("double"))).cast("int")))
     hashes = []
     for step in range(3):
         mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_level") + step) - 1
 
-        def subset(t, mask=mask):  # bits above the slot bits deal the terms into subsets
-            return F.shiftright(t, _SLOT_BITS).bitwiseAND(mask)
+        def subset(t, mask=mask):
+            return F.shiftright(t, _SUBSET_BITS).bitwiseAND(mask)
 
         near = F.filter("_known", lambda t: subset(t) < SUBSETS)
         rows = rows.withColumn(f"_terms{step}", F.concat(F.lit(","), F.array_join(F.array_sort(F.transform(
