@@ -88,15 +88,15 @@ def _with_features(rows: DataFrame, words: tuple[str, ...]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.arrow_udf(run, "array<double>")("text")))
 
 
-def learned_insults(texts: DataFrame, *, min_rows: int = 5, min_share: float = 0.005, min_odds: float = 20.0,
-                    limit: int = 300) -> tuple[str, ...]:
+def learned_insults(texts: DataFrame, *, min_rows: int = 5, min_share: float = 0.005, min_odds: float = 20.0) -> tuple[str, ...]:
     """Word stems that mark toxic texts: in ``min_share`` of them and ``min_odds`` times rarer in the others.
 
     Stems have 3 to 10 letters. Of stems that extend one another the most
-    telling is kept. Texts that begin alike count once, lest one much copied
-    text lend its words.
+    telling is kept. Equal texts count once, lest one much copied text lend its
+    words. ``min_share`` bounds the number of stems by that of an average toxic
+    text divided by it, so they are collected whole.
     """
-    texts = texts.dropDuplicates(["label", "opening"]).where((F.col("label") == 1) | (F.pmod(F.hash("text"), F.lit(3)) == 0))
+    texts = texts.dropDuplicates(["label", "text"])
     n = {r[0]: r[1] for r in texts.groupBy("label").count().collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) > 2)
@@ -106,11 +106,13 @@ def learned_insults(texts: DataFrame, *, min_rows: int = 5, min_share: float = 0
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
               .withColumn("odds", (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1)))
               .where((F.col("toxic") >= max(min_rows, min_share * toxic)) & (F.col("odds") >= min_odds)))
-    kept: list[str] = []
-    for stem, in (counts.orderBy(F.desc(F.col("toxic") * F.log("odds")), F.desc(F.length("stem")), "stem")
-                  .select("stem").limit(20 * limit).collect()):
-        if len(kept) < limit and not any(stem.startswith(k) or k.startswith(stem) for k in kept):
-            kept.append(stem)
+    kept: dict[str, None] = {}
+    beginnings: set[str] = set()  # of the kept stems
+    for stem, in counts.orderBy(F.desc(F.col("toxic") * F.log("odds")), F.desc(F.length("stem")), "stem").select("stem").collect():
+        own = {stem[:i] for i in range(3, len(stem) + 1)}
+        if stem not in beginnings and not any(k in kept for k in own):
+            kept[stem] = None
+            beginnings |= own
     return tuple(kept)
 
 
@@ -135,7 +137,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, label: str
     Three quarters of them grow the trees, the rest calibrate their output.
     """
     texts = stored(labelled_texts(documents, labels, label, folds=folds, held=held, limit=max_rows))
-    words = tuple(f"{w} " for w in INSULTS) + learned_insults(texts.withColumn("opening", F.left("text", F.lit(40))))
+    words = tuple(f"{w} " for w in INSULTS) + learned_insults(texts)
     part = F.pmod(F.xxhash64("text"), F.lit(4))
     rows = stored(_with_features(texts.select("text", F.col("label").cast("double").alias("label"),
                                               part.cast("int").alias("part")), words)).coalesce(4).cache()
@@ -155,8 +157,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` (0 to 1), judged from the whole text alone.
 
     Empty and null texts are scored as all-zero features; repeated rows are
-    scored alike.
+    scored alike. A column of that name is replaced.
     """
+    documents = documents.drop("toxicity")
     if model.trees is None:
         return documents.withColumn("toxicity", F.lit(model.constant))
     texts = documents.select(F.struct("*").alias("document"), "text")  # own columns never clash with the model's
