@@ -43,21 +43,25 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def codewords(n: int, bits: int = 31, seed: int = 7) -> np.ndarray:
+def codewords(n: int, seed: int = 7) -> np.ndarray:
     """An n x b matrix of +1 and -1 whose rows lie far apart.
 
     Up to five languages take every way of splitting them in two; more take the
-    best of many random codes of ``bits`` bits.
+    best of many random codes of 31 bits, or 7 for each binary digit of n. Codes of
+    very many languages lie far apart by their length alone.
     """
     if n <= 5:
         splits = np.arange(1, max(2, 1 << (n - 1)))
         return np.where(splits[None, :] >> np.arange(n)[:, None] & 1, 1, -1)
-    draw = np.random.default_rng(seed)
+    draw, bits = np.random.default_rng(seed), max(31, 7 * n.bit_length())
 
     def nearest(code):
-        return (bits - np.abs(code @ code.T - bits * 2 * np.eye(n))).min() if n > 1 else bits
+        likeness = code.astype(np.float32)
+        return (bits - np.abs(likeness @ likeness.T - bits * 2 * np.eye(n, dtype=np.float32))).min()
 
-    codes = [np.where(draw.random((n, bits)) < 0.5, 1, -1) for _ in range(200)]
+    codes = [np.where(draw.random((n, bits)) < 0.5, 1, -1) for _ in range(200 if n <= 100 else 20 if n <= 2000 else 1)]
+    if len(codes) == 1:
+        return codes[0]
     return max((c for c in codes if (np.abs(c.sum(0)) < n).all()), key=nearest, default=codes[0])
 
 
@@ -93,8 +97,15 @@ def _learning_rows(documents: DataFrame, folds: int, held: int) -> DataFrame:
                            & ~held_out(F.col("doc_id"), folds, held)).select("doc_id", "text", "lang")
 
 
-def _gram_sums(rows: DataFrame) -> DataFrame:
-    """Per language and task one packed vector of n-gram counts, so little is shuffled."""
+def _gram_sums(rows: DataFrame, *, held: int = 256) -> DataFrame:
+    """Per language and task one packed vector of n-gram counts (``held`` at a time), so little is shuffled."""
+    def packed(sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for lang, total in sums.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at.astype(np.int32)),
+                                              pa.array(total[at])], ["lang", "gram", "n"])
+        sums.clear()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for b in batches:
@@ -103,37 +114,62 @@ def _gram_sums(rows: DataFrame) -> DataFrame:
                     counts = ngram_counts(text)
                     # a long text counts as one of a few hundred letters
                     sums[lang] = sums.get(lang, 0) + counts * (min(1.0, 1000 / counts.sum()))
-        for lang, total in sums.items():
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at.astype(np.int32)),
-                                              pa.array(total[at])], ["lang", "gram", "n"])
+                    if len(sums) > held:
+                        yield from packed(sums)
+        yield from packed(sums)
 
     return rows.mapInArrow(run, "lang string, gram int, n double").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _drawn(rows: DataFrame, max_rows: int, least: int) -> DataFrame:
+    """About ``max_rows`` rows by a hash of the id, in equal parts for each language, but ``least`` of each or all it has."""
+    counts = stored(rows.groupBy("lang").count())
+    share = max(least, max_rows // max(1, counts.count()))
+    rates = counts.select("lang", F.ceil(F.least(F.lit(1.0), share / F.col("count")) * (1 << 40)).alias("below"))
+    return stored(rows.join(rates, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below")).drop("below"))
+
+
+def _log_odds(sums: DataFrame, languages: list[str], codes: np.ndarray) -> np.ndarray:
+    """For each n-gram and bit, how much likelier the n-gram is in languages whose codeword has the bit.
+
+    Spark adds up the languages' shares, so only ``BUCKETS`` rows of one number
+    for each bit come to the driver.
+    """
+    totals = dict(sums.groupBy("lang").agg(F.sum("n")).collect())
+    size = np.array([totals[lang] + 0.5 * BUCKETS for lang in languages])
+    chosen = codes > 0
+    parts = sums.sparkSession.createDataFrame(
+        [(lang, float(n), bits) for lang, n, bits in zip(languages, size, chosen.astype(float).tolist())],
+        "lang string, size double, bits array<double>")
+    share = F.col("n") / F.col("size")
+    found = (sums.join(parts, "lang").groupBy("gram")
+             .agg(F.sum(share).alias("all"), F.array(*[F.sum(share * F.col("bits")[i]) for i in range(codes.shape[1])]).alias("set")))
+    every, with_bit = np.full(BUCKETS, (0.5 / size).sum()), np.tile((0.5 / size) @ chosen, (BUCKETS, 1))
+    for gram, all_, set_ in found.collect():
+        every[gram] += all_
+        with_bit[gram] += set_
+    n_set = chosen.sum(0)
+    split = (n_set > 0) & (n_set < len(languages))
+    odds = np.zeros((BUCKETS, codes.shape[1]))
+    odds[:, split] = (np.log(with_bit[:, split] / n_set[split])
+                      - np.log((every[:, None] - with_bit[:, split]) / (len(languages) - n_set[split])))
+    return odds
+
+
 def train_language_model(documents: DataFrame, *, folds: int = 4, held: int = 2, max_rows: int = 20_000,
-                         max_languages: int = 500) -> LanguageModel:
-    """Learn from text and lang of about ``max_rows`` documents outside the held-out fold.
+                         min_rows: int = 50) -> LanguageModel:
+    """Learn every value of lang from text and lang of documents outside the held-out fold.
 
-    Rows are drawn by a hash of the id. ``max_languages`` keeps the most
-    frequent lang values (a guard against a free-text column).
+    About ``max_rows`` documents are drawn by a hash of the id, in equal parts
+    for each language; of a language at least ``min_rows``, or all that there are.
     """
-    rows = _learning_rows(documents, folds, held)
-    n = rows.select(F.count("*")).first()[0]
-    drawn = stored(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(max_rows / max(1, n) * (1 << 20)) + 1))
-    common = drawn.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    sums = _gram_sums(drawn).join(F.broadcast(common), "lang").select("lang", "gram", "n").toPandas()
-    languages = sorted(sums["lang"].unique())
+    drawn = _drawn(_learning_rows(documents, folds, held), max_rows, min_rows)
+    sums = stored(_gram_sums(drawn))
+    languages = sorted(r[0] for r in sums.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)), np.empty((0, 0)))
-    table = np.zeros((len(languages), BUCKETS))
-    table[np.searchsorted(languages, sums["lang"].to_numpy(str)), sums["gram"].to_numpy()] = sums["n"]
-    share = (table + 0.5) / (table + 0.5).sum(1, keepdims=True)
     codes = codewords(len(languages))
-    chosen = codes > 0
-    log_odds = np.stack([np.log(share[c].mean(0)) - np.log(share[~c].mean(0)) if c.any() and (~c).any()
-                         else np.zeros(BUCKETS) for c in chosen.T], axis=1)
-    model = LanguageModel(languages, codes, log_odds, np.ones(codes.shape))
+    model = LanguageModel(languages, codes, _log_odds(sums, languages, codes), np.ones(codes.shape))
     model.trust = _bit_trust(drawn, model)
     return model
 
@@ -149,8 +185,9 @@ def _bit_trust(rows: DataFrame, model: LanguageModel) -> np.ndarray:
                 if lang in known and has_letter(text):
                     right[known[lang]] += model.codes[known[lang]] * model.bit_margins(ngram_counts(text)) > 0
                     seen[known[lang]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(known)), pa.int32()), pa.array(list(right)),
-                                          pa.array(seen)], ["lang", "right", "seen"])
+        met = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(list(right[met]), pa.list_(pa.float64())),
+                                          pa.array(seen[met])], ["lang", "right", "seen"])
 
     total = np.zeros(model.codes.shape)
     seen = np.ones(len(known))
