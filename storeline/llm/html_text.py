@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is never text of the page.
-_UNSEEN = frozenset(("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head"))
+_UNSEEN = frozenset(("script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head",
+                     "annotation", "annotation-xml"))
 #: Elements that never hold article text.
 _FURNITURE = frozenset(("nav", "aside", "footer", "form", "button", "select", "textarea", "menu", "dialog"))
 #: Elements without content or end tag.
@@ -52,32 +53,57 @@ _LAYOUT = re.compile(
 _PIECE = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|"
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: Words that, beside one of those above, still name page furniture: ``comments-area``, ``ad-slot-3``.
+_PLACES = frozenset(("area", "bar", "block", "bottom", "box", "btn", "button", "buttons", "container", "content", "footer",
+                     "form", "global", "header", "icons", "inner", "left", "link", "links", "list", "main", "outer", "page",
+                     "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "text", "title",
+                     "top", "unit", "wrap", "wrapper"))
+#: Marks that a paragraph can also carry for its subject.
+_SUBJECTS = re.compile(r"(?:banner|menu|modal|nav|navigation|related|replies|respond|share|sharing|skip|social|toolbar|widget)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 
 class _Element:
-    __slots__ = ("children", "chars", "density", "furniture", "link_chars", "links", "marks", "name", "parent", "tags")
+    __slots__ = ("children", "chars", "density", "doubtful", "furniture", "link_chars", "links", "marks", "name", "parent", "tags")
 
     def __init__(self, name: str, parent: _Element | None, furniture: bool = False, marks: str = ""):
         self.name, self.parent, self.furniture, self.marks = name, parent, furniture or bool(marks), marks
+        self.doubtful = bool(marks) and not any(_names_furniture(n, name) for n in marks.split())
         self.children: list[_Element | str] = []
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = 0.0
 
 
-def _is_furniture(name: str, attributes: str, inside: _Element) -> bool:
+def _attributes(tag: str) -> dict[str, str]:
+    """Attribute values by lower-case name; empty for an attribute without a value."""
+    return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(tag)} if tag else {}
+
+
+def _names_furniture(name: str, element: str) -> bool:
+    """Whether a class, id or role names nothing but furniture: ``related-posts`` does, ``related-work`` may be a subject."""
+    parts = [p for p in re.split(r"[_-]+", name.lower()) if p and not p.isdigit()]
+    marks = [p for p in parts if _MARKED.search(p)]
+    if element == "p" and all(_SUBJECTS.fullmatch(p) for p in marks):
+        return False
+    return bool(marks) and all(p in marks or p in _PLACES for p in parts)
+
+
+def _is_furniture(name: str, attributes: dict[str, str], inside: _Element) -> bool:
     """Whether an element is furniture by its tag, or hidden."""
     if name in _FURNITURE or name == "header" and inside.name not in ("article", "main", "section"):
         return True
-    return bool(attributes) and name not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+    if not attributes or name in ("html", "body", "article", "main"):
+        return False
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(_NO_DISPLAY.search(attributes.get("style", ""))))
 
 
-def _marks(name: str, attributes: str) -> str:
-    """The names by which an element is furniture, unless its text shows that it is the layout around the article."""
+def _marks(name: str, attributes: dict[str, str]) -> str:
+    """The names by which an element is furniture, unless its text shows otherwise."""
     if not attributes or name in ("html", "body", "article", "main"):
         return ""
-    names = (a or b or c for a, b, c in _NAMES.findall(attributes))
+    names = (attributes.get(a, "") for a in ("class", "id", "role"))
     return " ".join(n for n in names if _MARKED.search(n) and _MARKED.search(_MODIFIER.sub(" ", n)))
 
 
@@ -112,8 +138,9 @@ def parse(page: str) -> _Element:
                 here = open_.parent
         while here.parent is not None and here.name in _ENDS.get(name, ()):
             here = here.parent
-        fixed = _is_furniture(name, piece[3], here)
-        child = _Element(name, here, fixed, "" if fixed else _marks(name, piece[3]))
+        attributes = _attributes(piece[3])
+        fixed = _is_furniture(name, attributes, here)
+        child = _Element(name, here, fixed, "" if fixed else _marks(name, attributes))
         here.children.append(child)
         if name not in _VOID and not piece[3].endswith("/"):
             here = child
@@ -133,26 +160,34 @@ def _elements(root: _Element) -> list[_Element]:
 
 
 def _keep_layout(elements: list[_Element]) -> None:
-    """Marked elements around most of the page's unlinked text are its layout, not furniture.
+    """Take marked elements that hold article text, or most of the page's, for what they are.
 
-    Reader comments and notices can be longer than the article, so an element
-    named after them must also hold the main heading, or all of the text.
+    A name that may as well be a subject (``share-price``) marks furniture only
+    where most of the text is links. Marked elements around most of the page's
+    unlinked text are its layout. Reader comments and notices can be longer than
+    the article, so an element named after them must also hold the main heading,
+    or all of the text.
     """
     if not any(e.marks for e in elements):
         return
-    plain: dict[int, int] = {}
+    text: dict[int, int] = {}
+    plain: dict[int, int] = {}  # without links
     headed = set()
     for e in reversed(elements):
-        if e.name in ("a", "head") or e.furniture and not e.marks:
-            plain[id(e)] = 0
+        if e.name == "head" or e.furniture and not e.marks:
+            text[id(e)] = plain[id(e)] = 0
             continue
-        plain[id(e)] = sum(len(c.strip()) if isinstance(c, str) else plain[id(c)] for c in e.children)
+        text[id(e)], plain[id(e)] = (sum(len(c.strip()) if isinstance(c, str) else counts[id(c)] for c in e.children)
+                                     for counts in (text, plain))
+        if e.name == "a":
+            plain[id(e)] = 0
         if e.name in ("h1", "main") or id(e) in headed:
             headed.update((id(e), id(e.parent)))
     whole = plain[id(elements[0])]
     for e in elements:
         own = plain[id(e)]
-        if e.marks and 2 * own > whole and (own == whole or id(e) in headed or _LAYOUT.search(e.marks)):
+        if e.marks and (e.doubtful and 2 * own >= text[id(e)]
+                        or 2 * own > whole and (own == whole or id(e) in headed or _LAYOUT.search(e.marks))):
             e.furniture = False
 
 
