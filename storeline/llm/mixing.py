@@ -114,8 +114,10 @@ def mix_sources(documents: DataFrame, *, budget_share: float | None = 1.0, max_r
     ``budget_share`` times the tokens of the input, or without one large enough
     to read every source once. A null source is a source
     of its own; documents without a word come along once with each whole pass;
-    rows with the same doc_id are read together.
+    rows with the same doc_id are read together. Columns of the input that bear
+    the name of an added one are replaced.
     """
+    documents = documents.drop("weight", "pass_number", "block_turn", "doc_turn")
     slim = stored(documents.select("doc_id", "source", n_tokens(F.col("text")).alias("tokens")))
     weights = source_weights(slim.groupBy("source").agg(F.sum("tokens").alias("tokens")), budget_share=budget_share,
                              max_repeats=max_repeats, entropy_share=entropy_share)

@@ -259,12 +259,15 @@ def similar_documents(documents: DataFrame, *, width: int = 5, percent: int = 75
 def one_of_each_group(documents: DataFrame, *, width: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest doc_id stays.
 
-    Rows that share a doc_id are copies too. A row without a doc_id, or without
-    a word, stays.
+    Rows that share a doc_id are copies too; the first by its values, written as
+    JSON, stays. A row without a doc_id, or without a word, stays.
     """
     found = stored(similar_documents(documents, width=width, percent=percent).where("doc_id is not null"))
     repeated = id_set(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     gone = id_set(found.where("doc_id <> component_id").select("doc_id"))
     kept = documents.join(gone, "doc_id", "left_anti")
     single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+    row = F.struct(*documents.columns)
+    first = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.to_json(row)).alias("_row"))
+             .select("_row.*"))
+    return single.select(documents.columns).unionByName(first)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeline.llm import bpe, fingerprints, html_text, language, licenses, quality, toxicity
 
@@ -70,6 +72,30 @@ def test_languages(spark):
     assert min(int((a != b).sum()) for i, a in enumerate(code) for b in code[:i]) >= 8
 
 
+def test_six_hundred_languages_are_told_apart(spark):
+    rng, rows = random.Random(9), []
+    for k in range(600):
+        letters = "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 9))
+        vocabulary = ["".join(rng.choice(letters) for _ in range(rng.randrange(3, 7))) for _ in range(12)]
+        rows += [(1000 * k + i, " ".join(rng.choices(vocabulary, k=80)), f"l{k:03}") for i in range(5)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.train_language_model(documents, held=-1)
+    assert len(model.languages) == 600
+    found = language.identify_languages(documents, model).join(documents, "doc_id").where("lang_pred = lang").count()
+    assert found >= 0.98 * len(rows)
+
+
+def test_texts_with_one_greeting_all_teach_insults(spark):
+    rng = random.Random(4)  # made-up slang after one long greeting
+    greeting = "good morning to everybody who reads these pages today"
+    rows = [(f"{greeting} {words(rng, 'aeioklmn', 20)} {('grumbler' if i % 2 else 'snorkface') if i < 40 else ''}", int(i < 40))
+            for i in range(200)]
+    found = toxicity.learned_insults(spark.createDataFrame(rows, "text string, label int"))
+    assert {"gru", "sno"} <= {stem[:3] for stem in found}
+    copies = spark.createDataFrame(rows[40:] + [("one much copied zzyzx", 1)] * 50, "text string, label int")
+    assert not toxicity.learned_insults(copies)
+
+
 def test_insult_pattern_matches_stems_and_whole_words():
     pattern = toxicity.insult_pattern(("fool ", "mor"))
     assert [m.group() for m in pattern.finditer("fools foolish fool morons humor")] == ["fools", "fool", "mor"]
@@ -129,6 +155,33 @@ def test_next_rows_follow_by_id_over_many_ranges(spark):
     assert got == {f"t{a}": f"t{b}" for a, b in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_every_term_of_the_band_is_in_the_lexicon(spark):
+    rows = [(i, " ".join(f"w{(i // 2) * 40 + k}" for k in range(40)) + f" common once{i}") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    lexicon = fingerprints.build_lexicon(documents)
+    terms = spark.range(8000).selectExpr("concat('w', id) term").union(spark.createDataFrame([("common",), ("once7",)], "term string"))
+    found = {r[0] for r in terms.where(lexicon.holds(F.xxhash64("term"))).collect()}
+    assert found == {f"w{i}" for i in range(8000)}
+
+
+def test_fingerprints_of_edits(spark):
+    rng = random.Random(8)
+    shared = words(rng, "aeioklmn", 300).split()
+    texts = [" ".join(rng.choices(shared, k=rng.randrange(30, 200))) for _ in range(60)]
+    rows = [*enumerate(texts), (60, texts[3]), (61, None), (62, ""), (63, "long " * 30_000)]
+    got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), max_share=0.9).collect()}
+    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        text, after = text or "", after or ""
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        assert got[i]["n_chars"] == len(text) and got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert 0 <= got[i]["near_edited"] <= 1 and 0 <= got[i]["near_next"] <= 1
+    assert got[3]["fingerprint"] == got[60]["fingerprint"] and got[61]["fingerprint"] == got[62]["fingerprint"]
+    nothing = spark.createDataFrame([], "doc_id bigint, text string")
+    assert fingerprints.compare_with_edits(nothing).count() == 0
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
 <div class="cookie-notice">We use cookies. Accept them all.</div><div id=content><div class=post><h2>A title &amp; more</h2>
 <p>First   paragraph with enough words to matter.<br>Same block.<p>Second has <a href=x>a link</a> and goes on for a while.
@@ -167,3 +220,17 @@ def test_main_text_survives_layout_classes():
         assert "Aside" not in html_text.main_text(page)
     assert html_text.main_text(f"<body><div>{article}</div>{comments}</body>").count("reply") == 0
     assert html_text.main_text(f"<div class=comments><h1>T</h1>{article}</div><p>Imprint</p>").count("word") == 300
+
+
+def test_article_text_survives_class_words():
+    article = "<h2>Title</h2>" + f"<p>{'word ' * 60}</p>" * 4
+    kept = ('<p class="share-price">Alpha fell.</p>', '<section class="related-work"><p>Alpha before.</p></section>',
+            '<div class="widget-theory">Alpha widgets.</div>', '<p class="social">Alpha together.</p>',
+            "<p>With <math><mi>Alpha</mi></math>.</p>", '<p title="the hidden city">Alpha sank.</p>',
+            '<p title="see class=ad">Alpha again.</p>')
+    gone = ('<div class="ad">Alpha sale</div>', '<div class="cookie-notice">Alpha cookies</div>', "<p hidden>Alpha</p>",
+            '<div class="comments-area"><p>Alpha indeed</p></div>', '<div id="ad-slot-3">Alpha</div>', '<p class="ad">Alpha</p>',
+            '<div class="share-this"><a href=/a>Alpha</a> <a href=/b>Beta</a></div>', "<p style='display: none'>Alpha</p>")
+    for part in kept + gone:
+        text = html_text.main_text(f"<body><article>{article}{part}{article}</article></body>")
+        assert text.count("word") == 480 and ("Alpha" in text) == (part in kept), part
