@@ -16,7 +16,9 @@ never the result.
 
 Candidates are not all pairs behind a signature. Every signature's documents are
 compared with their smallest id; documents that end up in one component need no
-further comparison, and only across components are the rest compared.
+further comparison, and only across components are the rest compared. Short
+digests of the sets rule out nearly all pairs that are not similar, so few whole
+texts travel to be compared.
 """
 
 from __future__ import annotations
@@ -72,6 +74,21 @@ def may_link(n: np.ndarray, m: int, sketches: np.ndarray, other: np.ndarray) ->
     return (4 * np.minimum(n, m) >= 3 * np.maximum(n, m)) & (7 * differ <= n + m)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A digest of the set: for 4 to 8 parts a shingle, one bit that says whether the part holds an odd number of them."""
+    parts = 1 << max(3, (4 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A number of shingles that are in only one of two sets, by their digests; there may be more, never fewer."""
+    a, b = (np.frombuffer(v, np.uint8) for v in sorted((x, y), key=len))
+    while len(b) > len(a):  # fold the finer parts
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _frequent_shingles(documents: DataFrame, width: int, *, sample: int = 16_000, seen: int = 4, limit: int = 500_000) -> np.ndarray:
     """Shingles found in at least ``seen`` of about ``sample`` documents drawn by hash (``limit`` at most)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +104,14 @@ def _frequent_shingles(documents: DataFrame, width: int, *, sample: int = 16_000
 
 
 def _signed(documents: DataFrame, width: int, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, signatures, sketch.
+    """doc_id, n_shingles, digest of the set, signatures, sketch, parities.
 
-    Of equal sets in one task only the first has signatures and a sketch.
+    Of equal sets in one task only the first has the last three.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[bytes] = set()
         for b in batches:
-            sizes, digests, signed, sketches = [], [], [], []
+            sizes, digests, signed, sketches, bits = [], [], [], [], []
             for i, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
                 s = shingle_hashes(text, width)
                 digest = np.array([s.sum(), mix(s ^ np.uint64(99)).sum()], np.uint64).tobytes() if len(s) else None
@@ -105,13 +122,34 @@ def _signed(documents: DataFrame, width: int, frequent: np.ndarray) -> DataFrame
                 digests.append(digest)
                 signed.append(signatures(s, frequent).view(np.int64) if new else None)
                 sketches.append(sketch(s).tobytes() if new else None)
+                bits.append(parities(s) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(signed, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "signatures", "sketch"])
+                 pa.array(signed, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "signatures", "sketch", "parities"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>, sketch binary")
+        run, "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>, sketch binary, parities binary")
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with the column's values of both documents as x and y."""
+    ids = id_set(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    values = table.select("doc_id", column).join(ids, "doc_id", "left_semi")
+    return (pairs.join(values.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b")
+            .join(values.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a").select("a", "b", "x", "y"))
+
+
+def _close(signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) without those whose digests prove that the sets are not similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            both = zip(b.column("x").to_pylist(), b.column("y").to_pylist())
+            keep = [7 * least_difference(x["parities"], y["parities"]) <= x["n_shingles"] + y["n_shingles"] for x, y in both]
+            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    about = signed.where("parities is not null").select("doc_id", F.struct("n_shingles", "parities").alias("about"))
+    return stored(_with_both(pairs, about, "about").mapInArrow(run, "a bigint, b bigint").distinct())
 
 
 def _similar(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -131,11 +169,7 @@ def _similar(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = id_set(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    rows = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a"))
-    return stored(rows.select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
+    return stored(_with_both(pairs, documents, "text").mapInArrow(check, "a bigint, b bigint"))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -242,11 +276,12 @@ def similar_documents(documents: DataFrame, *, width: int = 5, percent: int = 75
     heads = family.where("head = doc_id").select("head", F.col("n").alias("m"), F.col("sketch").alias("y"))
     first = stored(_possible(family.where("head <> doc_id").join(heads, "head").select(
         F.col("head").alias("a"), F.col("doc_id").alias("b"), "n", "m", F.col("sketch").alias("x"), "y")))
+    first = _close(chosen, first)
     # one head for each document first; then only heads that are still in another component
     one = stored(first.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     links = _similar(documents, one, width, percent)
     links = links.union(_similar(documents, _apart(first, connected_components(links)), width, percent))
-    more = _similar(documents, _across(family, connected_components(links)), width, percent)
+    more = _similar(documents, _close(chosen, _across(family, connected_components(links))), width, percent)
 
     equal = signed.where("digest is not null and doc_id is not null").select("doc_id", "digest")
     same = equal.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")

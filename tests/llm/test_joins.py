@@ -95,3 +95,17 @@ def test_mix_meets_its_budget_and_repeat_limit(spark):
     once = mixing.mix_sources(documents, budget_share=None, max_repeats=2.0).select("doc_id").collect()
     assert {r[0] for r in once} == set(range(1000)) and abs(len(once) - 1100) <= 5
     assert mixing.mix_sources(documents.limit(0)).count() == 0
+
+
+def test_digests_never_overstate_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 7, 90, 3000):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        for share in (0.05, 0.4, 1.0):
+            other = np.unique(np.concatenate([a[int(share * len(a)):], rng.integers(0, 2**63, size // 2).astype(np.uint64)]))
+            found = near_duplicates.least_difference(near_duplicates.parities(a), near_duplicates.parities(other))
+            assert found <= len(np.setxor1d(a, other))
+    # two thirds in common is not enough, and the digests of long sets show it
+    a = np.unique(rng.integers(0, 2**63, 3000).astype(np.uint64))
+    b = np.concatenate([a[600:], rng.integers(0, 2**63, 600).astype(np.uint64)])
+    assert 7 * near_duplicates.least_difference(near_duplicates.parities(a), near_duplicates.parities(b)) > len(a) + len(b)
