@@ -253,9 +253,11 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """doc_id and the token ids of every text; a null or empty text has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = tokenizer.encode_batch(b.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(list(ids), pa.list_(pa.int32()))],
-                                             ["doc_id", "token_ids"])
+            first = 0
+            for ids in itertools.batched(tokenizer.encode_batch(b.column("text").to_pylist()), 500):  # few texts' ids in memory
+                yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.list_(pa.int32()))],
+                                                 ["doc_id", "token_ids"])
+                first += len(ids)
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>")
 

@@ -79,13 +79,13 @@ def text_features(text: str | None, insults: re.Pattern) -> list[float]:
             _SIGNS[codes].mean(), np.log1p(disguised), len(_MIXED.findall(raw)) / n_words, np.log1p(n_words)]
 
 
-def _with_features(rows: DataFrame, words: tuple[str, ...]) -> DataFrame:
-    """Add the features of the text column, measured in the tasks."""
+def _with_features(rows: DataFrame, words: tuple[str, ...], text: str = "text") -> DataFrame:
+    """Add the features of the text column, measured in the tasks one text at a time."""
     def run(texts: pa.Array) -> pa.Array:
         insults = insult_pattern(words)
-        return pa.array([text_features(t, insults) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([text_features(t.as_py(), insults) for t in texts], pa.list_(pa.float64()))
 
-    return rows.withColumn("features", array_to_vector(F.arrow_udf(run, "array<double>")("text")))
+    return rows.withColumn("features", array_to_vector(F.arrow_udf(run, "array<double>")(text)))
 
 
 def learned_insults(texts: DataFrame, *, min_rows: int = 5, min_share: float = 0.005, min_odds: float = 20.0) -> tuple[str, ...]:
