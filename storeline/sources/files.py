@@ -15,8 +15,12 @@ lines finds out, and then a large file is read by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import re
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,12 +144,52 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def _is_data(path: str, root: str) -> bool:
+    """Whether no name below ``root`` marks the entry as hidden or as bookkeeping."""
+    return not any(name.startswith(("_", ".")) for name in path[len(root):].strip("/").split("/"))
+
+
+def _list_folders(deep: bool) -> Callable:
+    """For tasks: replace each folder among the rows by its entries, or by all files below it if ``deep``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in b.to_pylist():
+                found = [(row["path"], False)]
+                if row["is_folder"]:
+                    files, folder = FileSystem.from_uri(row["root"])
+                    entries = files.get_file_info(FileSelector(row["path"] or folder, recursive=deep))
+                    found = [(e.path, e.type == FileType.Directory) for e in entries if _is_data(e.path, folder)]
+                for some in itertools.batched(((row["root"], *e) for e in found if not (deep and e[1])), 10_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["root", "path", "is_folder"])
+    return run
+
+
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for some in itertools.batched(b.to_pylist(), 100):
+            contents = []
+            for row in some:
+                with FileSystem.from_uri(row["root"])[0].open_input_stream(row["path"], compression=None) as file:
+                    contents.append(file.read())
+            names = [row["path"].rsplit("/", 1)[-1] for row in some]
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(contents, pa.binary())], ["object_name", "content"])
+
+
 def read_text_objects(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
-    """One row per stored text object: ``object_name`` (file name) and ``content``,
-    the whole object as one string."""
-    reader = spark.read
+    """One row per text object stored in a folder or the folders below it:
+    ``object_name`` (file name) and ``content``, the whole object as one string.
+
+    There may be many millions of objects, so tasks list the folders, one each,
+    and read the objects; the driver holds no list of them. ``pattern`` (``*`` and
+    ``?``) selects objects by name. Names that start with ``_`` or ``.`` are skipped.
+    """
+    entry = "root string, path string, is_folder boolean"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    top = spark.range(1).select(F.lit(path).alias("root"), F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    objects = (top.mapInArrow(_list_folders(deep=False), entry).repartition(tasks)
+               .mapInArrow(_list_folders(deep=True), entry))
     if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(path, wholetext=True)
-    return df.select(F.col("_metadata.file_name").alias("object_name"),
-                     F.col("value").alias("content"))
+        like = re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".")
+        objects = objects.where(F.regexp_extract("path", "[^/]*$", 0).rlike(rf"\A(?s:{like})\z"))
+    return (objects.repartition(tasks).mapInArrow(_read_whole, "object_name string, content binary")
+            .select("object_name", F.col("content").cast("string").alias("content")))

@@ -88,6 +88,19 @@ def test_text_objects_are_read_whole(spark, scratch_dir):
     assert got == texts
 
 
+def test_text_objects_are_found_in_folders_and_by_name(spark, scratch_dir):
+    for name in ("a.txt", "x/b.txt", "x/y/c.txt", "x/d.md", "x/_e.txt", "_z/f.txt"):
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write(f"text of {name}")
+    found = read_text_objects(spark, scratch_dir)
+    assert found.inputFiles() == []  # the driver lists no objects
+    assert {tuple(r) for r in found.collect()} == {
+        (n.rsplit("/", 1)[-1], f"text of {n}") for n in ("a.txt", "x/b.txt", "x/y/c.txt", "x/d.md")}
+    by_name = read_text_objects(spark, f"file:{scratch_dir}", pattern="*.md").collect()
+    assert [r.object_name for r in by_name] == ["d.md"]
+
+
 def test_warehouse_replace_and_report(spark):
     db = f"wh_{uuid.uuid4().hex[:8]}"
     nine = spark.range(9).selectExpr("id", "cast(id AS string) AS s")
