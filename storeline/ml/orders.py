@@ -30,8 +30,9 @@ class FraudScores:
 def order_features(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order: basket size and value, time of day, and customer history.
 
-    Every aggregate is per order or per customer id, then joined by key; a
-    hot customer (a shared guest account) joins through a broadcast.
+    Every aggregate is per order or per customer id, then joined by key. The join
+    by order comes last, so it deals the orders of a hot customer (a shared guest
+    account) evenly to the tasks that learn from the rows.
     """
     per_order = (order_items.groupBy("order_item_order_id")
                  .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -49,9 +50,9 @@ def order_features(orders: DataFrame, order_items: DataFrame, customers: DataFra
                               & F.col("customer_lname").isNotNull()).cast("double")
                              .alias("customer_has_name"))
     per_customer = per_customer.withColumnRenamed("order_customer_id", "_pcid")
-    with_lines = orders.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
-    base = (with_lines.join(per_customer, F.col("order_customer_id") == F.col("_pcid"), "left")
-            .join(known, F.col("order_customer_id") == F.col("_cid"), "left"))
+    with_customer = (orders.join(per_customer, F.col("order_customer_id") == F.col("_pcid"), "left")
+                     .join(known, F.col("order_customer_id") == F.col("_cid"), "left"))
+    base = with_customer.join(per_order, F.col("order_id") == F.col("order_item_order_id"), "left")
     return base.select(
         "order_id", "order_status",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from storeline import schemas
+from storeline.ml import orders as ml_orders
 from storeline.ml import reviews as ml_reviews
 from storeline.plans import jobs
 from storeline.sources.tables import read_table
@@ -41,3 +43,23 @@ def test_models_produce_one_row_per_subject(spark):
     churn = jobs.churn_classifier(spark, root)
     assert churn.where("p_churn between 0 and 1").count() == churn.select("customer_id").distinct().count() == churn.count()
     assert read_table(spark, root, "customers").join(churn, "customer_id", "left_anti").count() == 0
+
+
+def test_orders_of_a_hot_customer_are_spread_over_tasks(spark):
+    def table(schema, n, **columns):
+        return spark.range(n).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    orders = table(schemas.ORDERS, 800, order_id=F.col("id"), order_customer_id=F.lit(1), order_status=F.lit("COMPLETE"))
+    items = table(schemas.ORDER_ITEMS, 800, order_item_id=F.col("id"), order_item_order_id=F.col("id"))
+    customers = table(schemas.CUSTOMERS, 5, customer_id=F.col("id"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = ml_orders.order_features(orders, items, customers)
+        per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.sum("n_lines")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 800 and max(per_task) < 200
