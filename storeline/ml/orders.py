@@ -3,8 +3,11 @@ monthly demand forecast per category."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, canonical_status, day_of_week, status_is
 from storeline.operators.model import lines_with_products, order_lines
+from storeline.sinks.warehouse import stage_rows
 
 FRAUD_FEATURES = ("n_lines", "units", "value", "max_price", "hour", "weekday", "known_customer",
                   "customer_orders", "customer_has_name", "price_gap")
@@ -85,40 +89,75 @@ def fraud_scores(orders: DataFrame, order_items: DataFrame, customers: DataFrame
                        auc)
 
 
+def _with_number(df: DataFrame, key: str, number: str) -> DataFrame:
+    """``df`` with a 32-bit integer for each value of ``key``, as ALS needs: the value itself if all fit."""
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None or (-2**31 <= low and high < 2**31):
+        return df.withColumn(number, F.col(key).cast("int"))
+    parts = 4096
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1
+    numbers = df.select(key, part.alias("_part")).distinct().select(key, (place * parts + F.col("_part")).alias(number))
+    return df.join(numbers, key)
+
+
+#: Customers whose scores one task computes together.
+CUSTOMERS_AT_ONCE = 20_000
+
+
+def _best_new_products(n: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """For tasks: some customers and the catalog, to each customer's ``n`` best products not bought yet."""
+    def run(customers: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
+        catalog = catalog.sort_values("product_id")  # of equal scores, the smaller id comes first
+        products, items, found = catalog["product_id"].to_numpy(), pd.Index(catalog["item"]), []
+        factors = np.stack(catalog["features"]).T
+        for start in range(0, len(customers), 500):
+            some = customers.iloc[start:start + 500]
+            scores = np.stack(some["features"]) @ factors
+            row = np.repeat(np.arange(len(some)), some["owned"].map(len))
+            scores[row, items.get_indexer(np.concatenate(some["owned"].to_list()))] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+            found.append(pd.DataFrame({
+                "customer_id": np.repeat(some["customer_id"].to_numpy(), best.shape[1]),
+                "rank": np.tile(np.arange(1, best.shape[1] + 1), len(some)),
+                "product_id": products[best].ravel(),
+                "score": np.take_along_axis(scores, best, axis=1).ravel().astype("float64")}))
+        found = pd.concat(found)
+        return found[found["score"] > -np.inf]
+    return run
+
+
 def product_recommendations(orders: DataFrame, order_items: DataFrame, products: DataFrame,
                             n: int = 10, seed: int = 7) -> DataFrame:
     """Top ``n`` products per customer not bought before, from implicit-feedback ALS.
 
     Feedback is the number of distinct completed orders in which the customer
-    bought the product; only products in the catalog are recommended.
+    bought the product; only products in the catalog are recommended. Each task
+    scores the whole catalog for a bounded number of customers, and only the best
+    products leave it.
     """
+    spark = orders.sparkSession
     lines = order_lines(orders.where(status_is(COMPLETE) & F.col("order_customer_id").isNotNull())
                         .select("order_id", "order_customer_id"),
                         order_items.select("order_item_order_id", "order_item_product_id"))
     catalog = products.select("product_id")
     bought = (lines.join(catalog, F.col("order_item_product_id") == F.col("product_id"), "inner")
-              .groupBy(F.col("order_customer_id").alias("customer_id"), "product_id")
-              .agg(F.count_distinct("order_id").cast("float").alias("strength")))
-    als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="strength", implicitPrefs=True,
+              .select(F.col("order_customer_id").alias("customer_id"), "product_id", "order_id").distinct()
+              .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("strength")))
+    bought = stage_rows(spark, bought, "purchases")
+    rated = _with_number(_with_number(bought, "customer_id", "user"), "product_id", "item")
+    als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
               rank=16, maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed)
-    model = als.fit(bought)
-    # A customer's list must hold n products besides all those already bought. The
-    # few customers with very many purchases get long lists, the others short ones.
-    owned = bought.groupBy("customer_id").count().cache()
-    usual = 50
-    most = owned.agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForUserSubset(owned.where(F.col("count") <= usual), n + usual)
-    if most > usual:
-        recs = recs.unionByName(model.recommendForUserSubset(owned.where(F.col("count") > usual), n + most))
-    owned.unpersist()
-    flat = recs.select("customer_id", F.posexplode("recommendations").alias("_pos", "_rec")) \
-        .select("customer_id", F.col("_rec.product_id").alias("product_id"),
-                F.col("_rec.rating").cast("double").alias("score"))
-    fresh = flat.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"],
-                      "left_anti")
-    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))
-    return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("customer_id", "rank", "product_id", "score"))
+    model = als.fit(rated)
+    parts = -(-model.userFactors.count() // CUSTOMERS_AT_ONCE)
+    customers = (rated.groupBy("customer_id", "user").agg(F.collect_list("item").alias("owned"))
+                 .join(model.userFactors.withColumnRenamed("id", "user"), "user")
+                 .withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts))))
+    sold = (rated.select("product_id", "item").distinct()
+            .join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+            .crossJoin(spark.range(parts).withColumnRenamed("id", "part")))
+    return customers.groupBy("part").cogroup(sold.groupBy("part")).applyInPandas(
+        _best_new_products(n), "customer_id bigint, rank int, product_id bigint, score double")
 
 
 def monthly_category_units(orders: DataFrame, order_items: DataFrame, products: DataFrame,

@@ -45,13 +45,28 @@ def test_models_produce_one_row_per_subject(spark):
     assert read_table(spark, root, "customers").join(churn, "customer_id", "left_anti").count() == 0
 
 
-def test_orders_of_a_hot_customer_are_spread_over_tasks(spark):
-    def table(schema, n, **columns):
-        return spark.range(n).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _table(spark, schema, n, **columns):
+    return spark.range(n).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def test_recommendations_take_customer_ids_beyond_32_bits(spark):
+    far = 5_000_000_000
+    orders = _table(spark, schemas.ORDERS, 60, order_id=F.col("id"), order_customer_id=F.col("id") % 12 + far,
+                    order_status=F.lit("COMPLETE"))
+    items = _table(spark, schemas.ORDER_ITEMS, 60, order_item_id=F.col("id"), order_item_order_id=F.col("id"),
+                   order_item_product_id=F.col("id") % 8)
+    products = _table(spark, schemas.PRODUCTS, 8, product_id=F.col("id"))
+    recs = ml_orders.product_recommendations(orders, items, products, n=3).collect()
+    bought = {(i % 12 + far, i % 8) for i in range(60)}
+    assert sorted((r.customer_id, r["rank"]) for r in recs) == [
+        (c + far, rank) for c in range(12) for rank in range(1, min(3, 8 - sum(k == c + far for k, _ in bought)) + 1)]
+    assert not bought & {(r.customer_id, r.product_id) for r in recs}
 
-    orders = table(schemas.ORDERS, 800, order_id=F.col("id"), order_customer_id=F.lit(1), order_status=F.lit("COMPLETE"))
-    items = table(schemas.ORDER_ITEMS, 800, order_item_id=F.col("id"), order_item_order_id=F.col("id"))
-    customers = table(schemas.CUSTOMERS, 5, customer_id=F.col("id"))
+
+def test_orders_of_a_hot_customer_are_spread_over_tasks(spark):
+    orders = _table(spark, schemas.ORDERS, 800, order_id=F.col("id"), order_customer_id=F.lit(1), order_status=F.lit("COMPLETE"))
+    items = _table(spark, schemas.ORDER_ITEMS, 800, order_item_id=F.col("id"), order_item_order_id=F.col("id"))
+    customers = _table(spark, schemas.CUSTOMERS, 5, customer_id=F.col("id"))
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k) for k in settings}
     try:
