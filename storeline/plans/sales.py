@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storeline.functions.columns import (COMPLETE, calendar_day, day_of_week, month_text, ntz,
                                          status_is, whole_days_between)
 from storeline.operators.grouping import sum_or_zero, top_n_per_group
-from storeline.operators.model import lines_with_products, order_lines
+from storeline.operators.model import lines_with_products, order_lines, order_lines_to_group
 
 OPEN_STATUSES = ("PENDING", "PENDING_PAYMENT", "PROCESSING", "PAYMENT_REVIEW", "ON_HOLD")
 
@@ -207,7 +207,9 @@ def basket_size_distribution(orders, order_items) -> DataFrame:
 
     Every line row counts towards revenue, repeated ones included.
     """
-    lines = _completed(orders, order_items, [], ["order_item_product_id", "order_item_subtotal"])
+    lines = order_lines_to_group(
+        orders.where(status_is(COMPLETE)).select("order_id"),
+        order_items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal"))
     per_order = (lines.groupBy("order_id")
                  .agg(F.count_distinct("order_item_product_id").alias("basket_size"),
                       F.sum("order_item_subtotal").alias("value")))

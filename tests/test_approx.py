@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from helpers import duck
-from storeline.operators import itemsets
-from storeline.plans import jobs
+from storeline import schemas
+from storeline.operators import itemsets, model
+from storeline.plans import jobs, sales
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -135,3 +136,26 @@ def test_basket_pairs_keep_the_exact_limit_and_large_baskets(spark):
     assert [tuple(r) for r in itemsets.basket_pairs(few, 5).collect()] == [(1, 2, 5)]
     bulk = spark.range(5).select(F.col("id").alias("order_id"), F.sequence(F.lit(1), F.lit(40)).alias("items"))
     assert itemsets.basket_pairs(bulk, 5).count() == 780
+
+
+def _single_line_orders(spark, n):
+    def table(schema, **columns):
+        return spark.range(n).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    return (table(schemas.ORDERS, order_id=F.col("id"), order_status=F.lit("COMPLETE")),
+            table(schemas.ORDER_ITEMS, order_item_id=F.col("id"), order_item_order_id=F.col("id"),
+                  order_item_product_id=F.col("id") % 7, order_item_subtotal=F.lit(2)))
+
+
+def test_a_task_groups_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(model, "LINES_PER_TASK", 100)
+    orders, items = _single_line_orders(spark, 3000)
+    per_task = [r["count"] for r in itemsets.baskets(orders, items).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) <= 200
+
+
+def test_basket_sizes_of_a_large_table_are_grouped_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model, "LINES_PER_TASK", 100)
+    sizes = sales.basket_size_distribution(*_single_line_orders(spark, 3000))
+    assert [tuple(r) for r in sizes.collect()] == [(1, 3000, 6000)]
+    assert "REPARTITION_BY_NUM" in sizes._jdf.queryExecution().toString()
