@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, canonical_status, day_of_week, status_is
-from storeline.operators.model import lines_with_products, order_lines
+from storeline.operators.model import lines_with_products, order_lines, order_lines_to_group
 from storeline.sinks.warehouse import stage_rows
 
 FRAUD_FEATURES = ("n_lines", "units", "value", "max_price", "hour", "weekday", "known_customer",
@@ -137,9 +137,9 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, products:
     products leave it.
     """
     spark = orders.sparkSession
-    lines = order_lines(orders.where(status_is(COMPLETE) & F.col("order_customer_id").isNotNull())
-                        .select("order_id", "order_customer_id"),
-                        order_items.select("order_item_order_id", "order_item_product_id"))
+    lines = order_lines_to_group(orders.where(status_is(COMPLETE) & F.col("order_customer_id").isNotNull())
+                                 .select("order_id", "order_customer_id"),
+                                 order_items.select("order_item_order_id", "order_item_product_id"))
     catalog = products.select("product_id")
     bought = (lines.join(catalog, F.col("order_item_product_id") == F.col("product_id"), "inner")
               .select(F.col("order_customer_id").alias("customer_id"), "product_id", "order_id").distinct()

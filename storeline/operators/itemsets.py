@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.columns import COMPLETE, status_is
-from storeline.operators.model import order_lines
+from storeline.operators.model import order_lines_to_group
 
 
 def baskets(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """(order_id, items): completed orders with at least one line, products sorted."""
-    lines = order_lines(orders.where(status_is(COMPLETE)).select("order_id"),
-                        order_items.select("order_item_order_id", "order_item_product_id"))
+    lines = order_lines_to_group(orders.where(status_is(COMPLETE)).select("order_id"),
+                                 order_items.select("order_item_order_id", "order_item_product_id"))
     pairs = lines.select("order_id", "order_item_product_id").distinct()
     return (pairs.groupBy("order_id")
             .agg(F.array_sort(F.collect_list("order_item_product_id")).alias("items")))
