@@ -47,8 +47,8 @@ def order_documents(orders: DataFrame, order_items: DataFrame, customers: DataFr
 
 
 def write_documents(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
-    """Replace the JSON Lines dataset at ``path`` and return it as read back."""
-    write_dataset(documents, path, "json", options={"timestampNTZFormat": TIMESTAMP_TEXT})
+    """Replace the JSON Lines dataset at ``path``, in gzip files, and return it as read back."""
+    write_dataset(documents, path, "json", options={"timestampNTZFormat": TIMESTAMP_TEXT, "compression": "gzip"})
     return spark.read.schema(documents.schema).option("timestampNTZFormat", TIMESTAMP_TEXT).json(path)
 
 

@@ -42,6 +42,7 @@ def test_restating_again_moves_nothing(spark, scratch_dir):
 def test_order_documents_hold_every_line_once(spark):
     root = data_root() / "sf0.01"
     documents = jobs.order_documents(spark, str(root))
+    assert all(file.endswith(".json.gz") for file in documents.inputFiles())
     flat = documents.select("order_id", "order_date", "order_status", "customer.customer_fname",
                             F.size("lines"), F.get("lines.order_item_id", F.lit(0)), "total")
     assert_same(rows(flat), sql_rows(duck(root), exports.ORDER_DOCUMENT_TOTALS_SQL))
