@@ -56,7 +56,7 @@ def land_table(spark: SparkSession, df: DataFrame, landing: str, name: str,
                fmt: str = "csv") -> DataFrame:
     """Replace dataset ``name`` in the landing zone and return it as read back
     under the landed table's own schema (nested columns as JSON text)."""
-    path = write_zone_table(df, landing, name, fmt)
+    path = write_zone_table(df, landing, name, fmt, compress=True)
     if has_manifest(spark, landing):
         make_current(spark, landing, {name: path})
     return read_dataset(spark, path, name, fmt, schema=df.schema)
@@ -77,7 +77,7 @@ def ingest_to_landing(spark: SparkSession, relational, documents, landing: str,
 
     def land(name: str) -> tuple[str, str, int, int]:
         df = sources[plan[name]].read(name)
-        landed = read_dataset(spark, write_zone_table(df, snapshot, name, fmt), name, fmt, schema=df.schema)
+        landed = read_dataset(spark, write_zone_table(df, snapshot, name, fmt, compress=True), name, fmt, schema=df.schema)
         return name, plan[name], landed.count(), len(landed.columns)
 
     summary = _side_by_side(land, plan)
@@ -142,7 +142,7 @@ def build_gold(spark: SparkSession, landing: str, gold: str, database: str,
             if spark.read.text(f"{run}/{name}").first()[0] == _content(spark.table(table)):
                 return
         warehouse.replace_table(spark, reports.compute_report(name, tables), database, name)
-        write_zone_table(reports.in_presentation_order(name, spark.table(table)), gold, name, fmt)
+        write_zone_table(reports.in_presentation_order(name, spark.table(table)), gold, name, fmt, reports.is_bulk(name))
         if run:
             _mark(spark, f"{run}/{name}", _content(spark.table(table)))
 
@@ -219,7 +219,7 @@ def refresh_report(spark: SparkSession, landing: str, gold: str, name: str,
         raise ValueError(f"unknown report {name!r}; known: {', '.join(reports.REPORT_NAMES)}")
     tables = read_zone(spark, landing, reports.REPORT_INPUTS[name], fmt)
     df = reports.compute_report(name, tables)
-    path = write_zone_table(reports.in_presentation_order(name, df), gold, name, fmt)
+    path = write_zone_table(reports.in_presentation_order(name, df), gold, name, fmt, reports.is_bulk(name))
     return read_dataset(spark, path, name, fmt, schema=df.schema)
 
 

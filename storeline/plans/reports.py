@@ -183,6 +183,11 @@ PRESENTATION_ORDER: dict[str, tuple[str, ...]] = {
 }
 
 
+def is_bulk(name: str) -> bool:
+    """Whether a report is for other programs and compressed on export; the others are read as they are."""
+    return not PRESENTATION_ORDER.get(name)
+
+
 def in_presentation_order(name: str, df: DataFrame) -> DataFrame:
     """The report sorted once by its group key, for export; a global sort is a
     range-partitioned shuffle, so it stays parallel."""

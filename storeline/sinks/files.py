@@ -69,8 +69,11 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     writer.save(path)
 
 
-def write_zone_table(df: DataFrame, zone: str, name: str, fmt: str = "csv") -> str:
-    """Replace dataset ``name`` in ``zone``; other datasets there are left alone."""
+def write_zone_table(df: DataFrame, zone: str, name: str, fmt: str = "csv", compress: bool = False) -> str:
+    """Replace dataset ``name`` in ``zone``; other datasets there are left alone.
+
+    With ``compress``, CSV goes into gzip files, which take a fraction of the text's space.
+    """
     path = dataset_path(zone, name)
-    write_dataset(df, path, fmt=fmt, mode="overwrite")
+    write_dataset(df, path, fmt=fmt, mode="overwrite", options={"compression": "gzip"} if compress and fmt == "csv" else None)
     return path

@@ -53,6 +53,13 @@ def test_gold_files_are_in_group_key_order(spark, scratch_dir):
     assert names == sorted(names, key=lambda n: n.encode("utf-8")) and len(names) > 10
 
 
+def test_landed_text_is_compressed_and_read_back_unchanged(spark, scratch_dir):
+    table = spark.createDataFrame([(1, 'a "b",\nc'), (2, ""), (3, None)], "k int, v string")
+    landed = pipelines.land_table(spark, table, scratch_dir, "notes")
+    assert all(file.endswith(".csv.gz") for file in landed.inputFiles())
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, table.collect()))
+
+
 def test_missing_input_fails_before_writing(spark, scratch_dir):
     root = str(data_root() / "sf0.001")
     pipelines.land_table(spark, read_table(spark, root, "retail_orders"), f"{scratch_dir}/landing",
