@@ -32,6 +32,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from storeline.llm.tables import limit_batches
+
 _NEVER = np.int64(1) << 40
 #: Texts are encoded together up to so many characters.
 CHUNK_CHARS = 8_000_000
@@ -259,6 +261,7 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                                                  ["doc_id", "token_ids"])
                 first += len(ids)
 
+    limit_batches(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>")
 
 

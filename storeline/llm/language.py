@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.tables import held_out, stored
+from storeline.llm.tables import held_out, limit_batches, stored
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -163,6 +163,7 @@ def train_language_model(documents: DataFrame, *, folds: int = 4, held: int = 2,
     About ``max_rows`` documents are drawn by a hash of the id, in equal parts
     for each language; of a language at least ``min_rows``, or all that there are.
     """
+    limit_batches(documents.sparkSession)
     drawn = _drawn(_learning_rows(documents, folds, held), max_rows, min_rows)
     sums = stored(_gram_sums(drawn))
     languages = sorted(r[0] for r in sums.select("lang").distinct().collect())
@@ -213,6 +214,7 @@ def with_language(documents: DataFrame, model: LanguageModel, *, ambiguous_below
         return pa.array([dict(zip(("lang_pred", "score", "ambiguous"), f)) for f in found], pa.struct(
             [("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
 
+    limit_batches(documents.sparkSession)
     return documents.withColumn("language", F.arrow_udf(run, kind)("text"))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.llm.components import connected_components
-from storeline.llm.tables import id_set, stored
+from storeline.llm.tables import id_set, limit_batches, stored
 from storeline.llm.words import mix, shingle_hashes
 
 _BAND = 3.0  # ratio of the largest to the smallest set size of a band
@@ -265,6 +265,7 @@ def similar_documents(documents: DataFrame, *, width: int = 5, percent: int = 75
     """
     if percent < 75:
         raise ValueError("signatures are made for a similarity of 75 percent or more")
+    limit_batches(documents.sparkSession)
     signed = stored(_signed(documents, width, _frequent_shingles(documents, width)))
     chosen = signed.where("sketch is not null")
     sharing = chosen.select(F.explode("signatures").alias("signature"), "doc_id")

@@ -24,6 +24,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand rows to Python tasks in Arrow batches of about ``size`` bytes, unless the session has its own limit.
+
+    A task holds several copies of a batch, in the JVM and in Python. With whole
+    texts, Spark's default of 64 MB takes hundreds of MB of an executor's memory.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(limit, spark.conf.get(limit, size))
+
+
 def id_set(ids: DataFrame, broadcast_up_to: int = 1_000_000) -> DataFrame:
     """Distinct ids for a semi or anti join: broadcast if counted to be few (8 bytes each), else shuffled."""
     ids = stored(ids.distinct())

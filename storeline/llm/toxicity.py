@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.tables import held_out, labelled_texts, stored
+from storeline.llm.tables import held_out, labelled_texts, limit_batches, stored
 
 #: Insults in the languages of the corpus.
 INSULTS = (
@@ -136,6 +136,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, label: str
 
     Three quarters of them grow the trees, the rest calibrate their output.
     """
+    limit_batches(documents.sparkSession)
     texts = stored(labelled_texts(documents, labels, label, folds=folds, held=held, limit=max_rows))
     words = tuple(f"{w} " for w in INSULTS) + learned_insults(texts)
     part = F.pmod(F.xxhash64("text"), F.lit(4))
@@ -159,6 +160,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Empty and null texts are scored as all-zero features; repeated rows are
     scored alike. A column of that name is replaced.
     """
+    limit_batches(documents.sparkSession)
     documents = documents.drop("toxicity")
     if model.trees is None:
         return documents.withColumn("toxicity", F.lit(model.constant))
