@@ -138,9 +138,8 @@ def _log_odds(sums: DataFrame, languages: list[str], codes: np.ndarray) -> np.nd
     totals = dict(sums.groupBy("lang").agg(F.sum("n")).collect())
     size = np.array([totals[lang] + 0.5 * BUCKETS for lang in languages])
     chosen = codes > 0
-    parts = sums.sparkSession.createDataFrame(
-        [(lang, float(n), bits) for lang, n, bits in zip(languages, size, chosen.astype(float).tolist())],
-        "lang string, size double, bits array<double>")
+    # an Arrow table needs no further Python workers on the executors, rows would
+    parts = sums.sparkSession.createDataFrame(pa.table({"lang": languages, "size": size, "bits": chosen.astype(float).tolist()}))
     share = F.col("n") / F.col("size")
     found = (sums.join(parts, "lang").groupBy("gram")
              .agg(F.sum(share).alias("all"), F.array(*[F.sum(share * F.col("bits")[i]) for i in range(codes.shape[1])]).alias("set")))
