@@ -53,27 +53,36 @@ LARGE_FILE = 128 << 20
 
 def _finer_than(text: Column, scale: int) -> Column:
     """Whether a number has a non-zero digit beyond ``scale`` decimal places, which a cast would round away."""
-    return text.rlike(rf"^\s*[+-]?\d*\.\d{{{scale}}}\d*[1-9]\d*\s*$")
+    long_enough = F.instr(text, ".").between(1, F.length(text) - scale - 1)  # spares most texts the pattern
+    return long_enough & text.rlike(rf"^\s*[+-]?\d*\.\d{{{scale}}}\d*[1-9]\d*\s*$")
+
+
+def _without_zero_fraction(text: Column) -> Column:
+    """``3`` and ``3.0`` as ``3``; null for text with any other fraction."""
+    trimmed = F.rtrim(text, F.lit("0"))
+    return F.when(F.instr(text, ".") == 0, text).when(trimmed.endswith("."), F.left(trimmed, F.length(trimmed) - 1))
 
 
 def _checked_cast(text: Column, name: str, dtype: T.DataType) -> Column:
-    """Cast text to ``dtype``; raise on a non-null value that does not convert."""
+    """Cast text to ``dtype``; raise on a non-null value that does not convert.
+
+    A failed cast costs far more than one that succeeds, so common spellings of whole
+    numbers are cast directly and only the others by way of a decimal.
+    """
     fail = F.raise_error(F.concat(F.lit(f"bad value for {name} ({dtype.simpleString()}): "), text))
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         as_dec = text.try_cast(T.DecimalType(38, 10))
-        whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec)) & ~_finer_than(text, 0)
-        value = F.when(whole, as_dec.try_cast(dtype))
+        whole = (as_dec == F.floor(as_dec)) & ~_finer_than(text, 0)
+        value = F.coalesce(_without_zero_fraction(text).try_cast(dtype), F.when(whole, as_dec.try_cast(dtype)))
     elif isinstance(dtype, T.BooleanType):
         value = F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
     elif isinstance(dtype, T.DecimalType):
         value = F.when(~_finer_than(text, dtype.scale), text.try_cast(dtype))
     else:
         value = text.try_cast(dtype)
-    return F.when(text.isNull(), F.lit(None).cast(dtype)) \
-        .when(value.isNotNull(), value) \
-        .otherwise(fail.cast(dtype))
+    return F.when(text.isNotNull(), F.coalesce(value, fail.cast(dtype)))
 
 
 def type_text_columns(df: DataFrame, schema: T.StructType,
@@ -81,7 +90,7 @@ def type_text_columns(df: DataFrame, schema: T.StructType,
     """Select ``schema``'s columns by (case-insensitive) name from all-string
     ``df``, turning null tokens into nulls and casting with checks."""
     present = {c.lower(): c for c in df.columns}
-    cols = []
+    texts = []
     for field in schema.fields:
         source = present.get(field.name.lower())
         if source is None:
@@ -89,8 +98,10 @@ def type_text_columns(df: DataFrame, schema: T.StructType,
         text = F.col(f"`{source}`")
         if null_tokens:
             text = null_tokens_to_null(text, tuple(null_tokens))
-        cols.append(_checked_cast(text, field.name, field.dataType).alias(field.name))
-    return df.select(*cols)
+        texts.append(text.alias(field.name))
+    # A step of its own, so that the tokens are looked up once for each value.
+    return df.select(*texts).select(*[_checked_cast(F.col(f"`{f.name}`"), f.name, f.dataType).alias(f.name)
+                                      for f in schema.fields])
 
 
 def lines_are_records(spark: SparkSession, path: str) -> bool:

@@ -205,6 +205,27 @@ def test_csv_numbers_finer_than_their_type_fail(spark, scratch_dir):
                 read_csv_table(spark, path, schema).collect()
 
 
+def test_whole_numbers_in_many_spellings(spark, scratch_dir):
+    # made-up counts
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    good = {"7": 7, "7.": 7, "7.000": 7, "70.0": 70, "+7": 7, " 7 ": 7, "-7.0 ": -7, "1e3": 1000, ".0": 0, "-0.0": 0,
+            "9223372036854775807.0": 9223372036854775807, "NA": None}
+    Path(f"{scratch_dir}/good.csv").write_text("\n".join(["n", *good]))
+    read = read_csv_table(spark, f"{scratch_dir}/good.csv", schema, null_tokens=PANDAS_NULL_TOKENS)
+    assert [r.n for r in read.collect()] == list(good.values())
+    for i, bad in enumerate(("7..0", "1.2.0", ".", "-", "70.01", "9223372036854775808")):
+        Path(f"{scratch_dir}/bad{i}.csv").write_text(f"n\n{bad}\n")
+        with pytest.raises(Exception, match="bad value"):
+            read_csv_table(spark, f"{scratch_dir}/bad{i}.csv", schema).collect()
+
+
+def test_null_tokens_are_looked_up_once_for_each_value(spark, scratch_dir):
+    Path(f"{scratch_dir}/t.csv").write_text("n,price\n3.0,1.25\n")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("price", T.DecimalType(18, 2))])
+    read = read_csv_table(spark, f"{scratch_dir}/t.csv", schema, null_tokens=PANDAS_NULL_TOKENS)
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("INSET") == len(schema)
+
+
 def test_large_csv_files_are_read_in_parts_unless_a_field_spans_lines(spark, scratch_dir):
     rows = [(i, v) for i in range(3000) for v in ("plain", 'say "hi", you', "", None, " padded ", "é😀")]
     odd = {"plain": [], "feed": [(-1, "two\nlines")], "return": [(-1, "a\rb")], "quotes": [(-1, '"\n"'), (-2, '"')]}
